@@ -1,5 +1,5 @@
 """Sources: Parquet tables, CSV files and raw CSV export lines."""
 
-from cohortlens.sources.tables import read_table, table_path
+from cohortlens.sources.tables import read_table, table_path, write_table
 
-__all__ = ["read_table", "table_path"]
+__all__ = ["read_table", "table_path", "write_table"]
