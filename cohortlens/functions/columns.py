@@ -1,6 +1,8 @@
 """Column -> Column helpers built from Spark's own expressions.
 
-All of them stay inside whole-stage code generation: no Python runs per row.
+All of them stay inside whole-stage code generation: no Python runs per row. Each
+helper writes its expression as SQL text and parses it once, so that building a plan
+costs one call into the JVM per helper rather than one per sub-expression.
 """
 
 from __future__ import annotations
@@ -17,57 +19,113 @@ from cohortlens import presets
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 
+def sql_literal(v) -> str:
+    """A Spark SQL literal for a Python value (str, int, float, bool or None)."""
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    if isinstance(v, float):
+        return f"CAST({v!r} AS DOUBLE)"
+    out = []
+    for ch in str(v):
+        if ch in "'\\" or ord(ch) < 0x20 or ord(ch) > 0x7e:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def sql_of(c: str) -> str:
+    """SQL text naming a column."""
+    return "`" + c.replace("`", "``") + "`"
+
+
+def expr(text: str) -> Column:
+    return F.expr(text)
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _case(value_sql: str, pairs: Sequence[tuple[object, object]], default: object = None) -> str:
+    arms = " ".join(f"WHEN {value_sql} = {sql_literal(k)} THEN {sql_literal(v)}" for k, v in pairs)
+    tail = f" ELSE {sql_literal(default)}" if default is not None else ""
+    return f"CASE {arms}{tail} END"
+
+
 def null_nan(c: str | Column) -> Column:
     """NaN becomes NULL; other values pass through."""
-    c = col(c)
+    if isinstance(c, str):
+        return expr(f"nanvl({sql_of(c)}, CAST(NULL AS DOUBLE))")
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def strip_chars(c: str | Column, chars: str = presets.WHITESPACE) -> Column:
     """Removes leading and trailing characters of `chars` (white space by default)."""
-    return F.btrim(col(c), F.lit(chars))
+    if isinstance(c, str):
+        return expr(f"btrim({sql_of(c)}, {sql_literal(chars)})")
+    return F.btrim(c, F.lit(chars))
+
+
+def _number_sql(c: str | Column, dtype: T.DataType | None) -> str:
+    if dtype is not None and isinstance(dtype, T.NumericType):
+        return f"nanvl(CAST({sql_of(c)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+    text = f"btrim(CAST({sql_of(c)} AS STRING), {sql_literal(presets.WHITESPACE)})"
+    return (f"CASE WHEN {text} RLIKE {sql_literal(DECIMAL_PATTERN)} "
+            f"THEN TRY_CAST({text} AS DOUBLE) END")
 
 
-def to_number(c: str | Column, dtype: T.DataType | None = None) -> Column:
-    """Reads a value as a double; anything that is no decimal number becomes NULL.
+def to_number(c: str, dtype: T.DataType | None = None) -> Column:
+    """Reads a column as a double; anything that is no decimal number becomes NULL.
 
     Numeric input is cast, with NaN turned into NULL. Text is stripped of white space
     and must look like a decimal number, so 'x', 'NA', 'nan', '1d' and '' are NULL.
     """
-    c = col(c)
-    if dtype is not None and isinstance(dtype, T.NumericType):
-        return null_nan(c.cast("double"))
-    text = strip_chars(c.cast("string"))
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return expr(_number_sql(c, dtype))
+
+
+def _clip_sql(value_sql: str, low: float, high: float) -> str:
+    return (f"CAST(CASE WHEN {value_sql} < {low} THEN {float(low)!r} "
+            f"WHEN {value_sql} > {high} THEN {float(high)!r} ELSE {value_sql} END AS DOUBLE)")
 
 
 def clip(c: str | Column, low: float, high: float) -> Column:
     """Clips to [low, high]; NULL stays NULL and values inside stay as they are."""
-    c = col(c)
-    return F.when(c < low, F.lit(low)).when(c > high, F.lit(high)).otherwise(c).cast("double")
+    if isinstance(c, str):
+        return expr(_clip_sql(sql_of(c), low, high))
+    return F.when(c < low, F.lit(float(low))).when(c > high, F.lit(float(high))).otherwise(
+        c).cast("double")
+
+
+def coerced_flag(c: str, dtype: T.DataType, low: float = 0, high: float = 1) -> Column:
+    """A 0/1 flag read as a number and clipped: to_number then clip in one expression."""
+    return expr(_clip_sql(f"({_number_sql(c, dtype)})", low, high))
+
+
+def _when_chain(c: Column, pairs: Sequence[tuple[object, object]]) -> Column:
+    out = None
+    for k, v in pairs:
+        out = F.when(c == F.lit(k), F.lit(v)) if out is None else out.when(c == F.lit(k), F.lit(v))
+    return out
 
 
 def decode(c: str | Column, mapping: Mapping) -> Column:
     """Maps codes to labels; an unlisted code or NULL gives NULL."""
-    c = col(c)
-    expr = None
-    for code, label in mapping.items():
-        expr = (F.when(c == code, F.lit(label)) if expr is None
-                else expr.when(c == code, F.lit(label)))
-    return expr
+    if isinstance(c, str):
+        return expr(_case(sql_of(c), list(mapping.items())))
+    return _when_chain(c, list(mapping.items()))
 
 
 def position_of(c: str | Column, values: Sequence) -> Column:
     """1-based position of the value in a declared list; NULL when absent."""
-    c = col(c)
-    expr = None
-    for i, v in enumerate(values, start=1):
-        expr = F.when(c == v, F.lit(i)) if expr is None else expr.when(c == v, F.lit(i))
-    return expr
+    pairs = [(v, i) for i, v in enumerate(values, start=1)]
+    if isinstance(c, str):
+        return expr(_case(sql_of(c), pairs))
+    return _when_chain(c, pairs)
 
 
 def to_status(c: str | Column) -> Column:
@@ -77,17 +135,21 @@ def to_status(c: str | Column) -> Column:
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den, and 0.0 when the denominator is 0 or NULL."""
+    if isinstance(num, str) and isinstance(den, str):
+        return expr(f"coalesce(try_divide(CAST({sql_of(num)} AS DOUBLE), {sql_of(den)}), 0.0D)")
     return F.coalesce(F.try_divide(col(num).cast("double"), col(den)), F.lit(0.0))
 
 
-def band_order(value: str | Column, bands: presets.Bands) -> Column:
-    """1-based band of a value in left-closed bands; NULL outside every band."""
-    v = col(value)
-    expr = None
-    for i, (lo, hi) in enumerate(zip(bands.edges[:-1], bands.edges[1:]), start=1):
-        cond = (v >= lo) & (v < hi)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
+def band_order_sql(value_sql: str, bands: presets.Bands) -> str:
+    """SQL text of the 1-based left-closed band of a value given as SQL text."""
+    arms = " ".join(f"WHEN {value_sql} >= {lo} AND {value_sql} < {hi} THEN {i}"
+                    for i, (lo, hi) in enumerate(zip(bands.edges[:-1], bands.edges[1:]), start=1))
+    return f"CASE {arms} END"
+
+
+def band_order(value: str, bands: presets.Bands) -> Column:
+    """1-based band of a column's value in left-closed bands; NULL outside every band."""
+    return expr(band_order_sql(sql_of(value), bands))
 
 
 def band_label(order: str | Column, bands: presets.Bands) -> Column:
@@ -98,30 +160,26 @@ def band_label(order: str | Column, bands: presets.Bands) -> Column:
 def is_missing(c: str, dtype: T.DataType) -> Column:
     """NULL, or NaN in a floating-point column."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.col(c).isNull() | F.isnan(F.col(c))
-    return F.col(c).isNull()
+        return expr(f"({sql_of(c)} IS NULL OR isnan({sql_of(c)}))")
+    return expr(f"({sql_of(c)} IS NULL)")
 
 
-def text_category(c: str | Column) -> Column:
+def text_category(c: str) -> Column:
     """A label as a category: text stripped of outer white space, case kept."""
-    return strip_chars(col(c).cast("string"))
+    return expr(f"btrim(CAST({sql_of(c)} AS STRING), {sql_literal(presets.WHITESPACE)})")
 
 
-def code_category(c: str | Column) -> Column:
+def code_category(c: str) -> Column:
     """A numeric code as a category: whole numbers as decimal integers, else NULL."""
-    v = null_nan(col(c).cast("double"))
-    return F.when((v % 1) == 0, v.try_cast("long").cast("string"))
+    v = f"nanvl(CAST({sql_of(c)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+    return expr(f"CASE WHEN {v} % 1 = 0 THEN CAST(TRY_CAST({v} AS BIGINT) AS STRING) END")
 
 
-def category_rank(label: str | Column, ranks: Mapping[str, int] = presets.PRESSURE_RANKS,
+def category_rank(label: str, ranks: Mapping[str, int] = presets.PRESSURE_RANKS,
                   default: int = presets.UNRANKED) -> Column:
     """Severity rank of a label looked up in lower case; unknown labels get `default`."""
-    lowered = F.lower(col(label))
-    expr = None
-    for text, rank in ranks.items():
-        expr = (F.when(lowered == text, F.lit(rank)) if expr is None
-                else expr.when(lowered == text, F.lit(rank)))
-    return expr.otherwise(F.lit(default)).cast("int")
+    lowered = f"lower({sql_of(label)})"
+    return expr(f"CAST({_case(lowered, list(ranks.items()), default)} AS INT)")
 
 
 def column_type(df: DataFrame, name: str) -> T.DataType:

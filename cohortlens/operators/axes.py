@@ -10,10 +10,9 @@ from cohortlens.functions import band_order, to_status
 from cohortlens.operators.cohorts import Axis, axis, band_axis
 
 
-def age_band_axis(age_years: str | Column = "age_years",
+def age_band_axis(age_years: str = "age_years",
                   bands: presets.Bands = presets.AGE_BANDS) -> Axis:
-    expr = F.col(age_years) if isinstance(age_years, str) else age_years
-    return band_axis(band_order(expr, bands), bands.labels, "age_band", "age_band_order")
+    return band_axis(band_order(age_years, bands), bands.labels, "age_band", "age_band_order")
 
 
 def gender_axis(gender_label: str = "gender_label",

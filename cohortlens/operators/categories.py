@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import presets
-from cohortlens.functions import category_rank, code_category, safe_ratio, text_category
-from cohortlens.operators.cohorts import Axis, _axis_columns, crosstab_rows
+from cohortlens.session import materialize
+from cohortlens.functions import category_rank, code_category, position_of, text_category
+from cohortlens.operators.cohorts import (Axis, Measure, band_rates, crosstab_rows, fold_cells,
+                                          rate_cells, rate_rows)
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -27,11 +29,11 @@ def with_ordinal(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame
 
     The rows are range-partitioned and sorted, and each row takes its partition index
     and its offset within the partition from `monotonically_increasing_id`. The result
-    is checkpointed to the session's checkpoint folder, so both uses below see the same
-    partitioning. Partition sizes (one row per partition) give each partition's start.
+    is written once to the session's shared folder, so both uses below see the same
+    numbering. Partition sizes (one row per partition) give each partition's start.
     """
     ids = df.orderBy(*order).withColumn("_ordinal_id", F.monotonically_increasing_id())
-    fixed = ids.checkpoint(eager=True)
+    fixed = materialize(ids, "ordinal")
     local = fixed.withColumns({
         "_part": F.shiftright(F.col("_ordinal_id"), 33),
         "_row": F.col("_ordinal_id").bitwiseAND(F.lit(_LOW_BITS)),
@@ -56,14 +58,14 @@ class ObservedCategory:
 
 def pressure_label_category(column: str = "bp_category_encoded") -> ObservedCategory:
     """Labels stripped of outer white space, ordered by severity rank, then text."""
-    return ObservedCategory(text_category(F.col(column)),
-                            (category_rank(F.col("category")), F.col("category")))
+    return ObservedCategory(text_category(column),
+                            (category_rank("category"), F.col("category")))
 
 
 def pressure_code_category(column: str = "bp_category_encoded",
                            prefix: str = presets.CODE_LABEL_PREFIX) -> ObservedCategory:
     """Whole numeric codes as decimal integers, ordered numerically, labelled with a prefix."""
-    return ObservedCategory(code_category(F.col(column)),
+    return ObservedCategory(code_category(column),
                             (F.col("category").cast("long"),),
                             F.concat(F.lit(prefix), F.col("category")))
 
@@ -114,109 +116,97 @@ def observed_distribution(df: DataFrame, cat: ObservedCategory, gender: Axis) ->
 # Rate of one category value by band and group
 # ---------------------------------------------------------------------------
 
-def _cell_names(band: Axis, group: Axis) -> list[tuple[int, int, str]]:
-    return [(i, j, f"_n_{i}_{j}") for i in range(len(band.levels))
-            for j in range(len(group.levels))]
-
-
-def category_cells(df: DataFrame, category: Column, band: Axis, group: Axis) -> DataFrame:
-    """Per category (NULL included): rows in each band x group cell, and group presence."""
-    base = df.select(category.alias("category"), band.expr.alias("_b"), group.expr.alias("_g"))
-    aggs = [F.count_if(F.coalesce(F.col("_g") == F.lit(g), F.lit(False))).alias(f"_p_{j}")
-            for j, g in enumerate(group.levels)]
-    for i, j, name in _cell_names(band, group):
-        cell = (F.col("_b") == F.lit(band.levels[i])) & (F.col("_g") == F.lit(group.levels[j]))
-        aggs.append(F.count_if(F.coalesce(cell, F.lit(False))).alias(name))
-    return base.groupBy("category").agg(*aggs)
-
-
-def _rate_structs(band: Axis, group: Axis, totals: Column, matches: Column | None,
-                  presence: Column) -> Column:
-    structs = []
-    for k, (i, j, name) in enumerate(_cell_names(band, group)):
-        t = totals.getField(name)
-        m = matches.getField(name) if matches is not None else F.lit(0)
-        m = F.coalesce(m, F.lit(0))
-        structs.append(F.struct(
-            (presence.getField(f"_p_{j}") > 0).alias("_present"),
-            *_axis_columns(band, i), *_axis_columns(group, j),
-            t.cast("bigint").alias("n_total"), m.cast("bigint").alias("n_match"),
-            safe_ratio(m, t).alias("proportion")))
-    return F.array(*structs)
-
-
-def _totals_struct(cells: DataFrame, band: Axis, group: Axis) -> list[Column]:
-    known = F.col("category").isNotNull()
-    sums = [F.coalesce(F.sum(F.when(known, F.col(name))), F.lit(0)).alias(name)
-            for _, _, name in _cell_names(band, group)]
-    presence = [F.sum(f"_p_{j}").alias(f"_p_{j}") for j in range(len(group.levels))]
-    return [F.struct(*sums).alias("_totals"), F.struct(*presence).alias("_presence")]
-
-
-def observed_default_rates(df: DataFrame, cat: ObservedCategory, band: Axis,
-                           group: Axis) -> DataFrame:
-    """Rates of the first category (in `cat.order`) in every band x present group cell.
-
-    One aggregate per category, then one global aggregate that sums the cells of all
-    known categories (the denominators) and picks the first category's cells with
-    `min_by`: a single scan and two small aggregation steps.
-    """
-    cells = category_cells(df, cat.expr, band, group)
-    cell_struct = F.struct(*[F.col(n) for _, _, n in _cell_names(band, group)])
-    order_key = F.when(F.col("category").isNotNull(), F.struct(*cat.order))
-    summary = cells.agg(*_totals_struct(cells, band, group),
-                        F.min_by(cell_struct, order_key).alias("_default"),
-                        F.count(order_key).alias("_n_known"))
-    rows = summary.where(F.col("_n_known") > 0).select(F.inline(_rate_structs(
-        band, group, F.col("_totals"), F.col("_default"), F.col("_presence"))))
-    return rows.where("_present").drop("_present")
-
-
-def observed_all_rates(df: DataFrame, cat: ObservedCategory, band: Axis,
-                       group: Axis) -> DataFrame:
-    """Rates of every category that occurs, tagged with `value`.
-
-    The denominators and group presence are one global row, read by a scalar
-    subquery over the per-category aggregate.
-    """
-    cells = category_cells(df, cat.expr, band, group)
-    summary = cells.agg(F.struct(*_totals_struct(cells, band, group)))
-    glob = summary.scalar()
-    known = cells.where(F.col("category").isNotNull())
-    cell_struct = F.struct(*[F.col(n) for _, _, n in _cell_names(band, group)])
-    rows = known.select(F.col("category").alias("value"), F.inline(_rate_structs(
-        band, group, glob.getField("_totals"), cell_struct, glob.getField("_presence"))))
-    return rows.where("_present").drop("_present")
-
-
 def declared_rates(df: DataFrame, label_col: str, band: Axis, group: Axis,
                    levels: presets.Levels = presets.LEVELS, default_only: bool = True) -> DataFrame:
     """Rates of declared levels by band and group from one scan.
 
-    Every level's cells and its occurrence anywhere in the table are counted together;
-    the default is the first level that occurs. `default_only=False` returns every
-    level that occurs, tagged with `value`.
+    Every level is a measure of the rate kernel: rows with any level form n_total and
+    rows at the level n_match. The default is the first level that occurs anywhere;
+    `default_only=False` returns every level that occurs, tagged with `value`.
     """
     cat = F.col(label_col)
     values = levels.values
-    cells = category_cells(df, F.when(cat.isin(*values), cat), band, group)
-    names = _cell_names(band, group)
-    aggs = _totals_struct(cells, band, group)
-    for k, v in enumerate(values):
-        pick = F.coalesce(F.col("category") == F.lit(v), F.lit(False))
-        aggs.append(F.struct(*[F.coalesce(F.sum(F.when(pick, F.col(n))), F.lit(0)).alias(n)
-                               for _, _, n in names]).alias(f"_level{k}"))
-        aggs.append((F.count_if(pick) > 0).alias(f"_occurs{k}"))
-    summary = cells.agg(*aggs)
-    parts = []
-    for k, v in enumerate(values):
-        keep = F.col(f"_occurs{k}")
-        if default_only:
-            for j in range(k):
-                keep = keep & ~F.col(f"_occurs{j}")
-        rates = _rate_structs(band, group, F.col("_totals"), F.col(f"_level{k}"),
-                              F.col("_presence"))
-        parts.append(F.struct(keep.alias("_keep"), F.lit(v).alias("value"), rates.alias("_rows")))
-    chosen = summary.select(F.inline(F.array(*parts))).where("_keep")
-    rows = chosen.select("value", F.inline("_rows")).where("_present").drop("_present")
+    known = cat.isin(*values)
+    measures = [Measure(known, cat == F.lit(v), (("value", v, None),)) for v in values]
+
+    def keep(wide: DataFrame) -> list[Column]:
+        conditions = []
+        for k in range(len(values)):
+            cond = F.col(f"_o{k}") > 0
+            if default_only:
+                for j in range(k):
+                    cond = cond & (F.col(f"_o{j}") == 0)
+            conditions.append(cond)
+        return conditions
+
+    rows = band_rates(df, band, group, measures, keep=keep)
     return rows.drop("value") if default_only else rows
+
+
+def _cell_vector_aggs(band: Axis, group: Axis) -> list[Column]:
+    """Per-category counts of every (band, group) cell and of every group level."""
+    aggs = []
+    for i in range(len(band.levels)):
+        for j in range(len(group.levels)):
+            cell = (F.col("_b") == F.lit(i + 1)) & (F.col("_g") == F.lit(j + 1))
+            aggs.append(F.count_if(F.coalesce(cell, F.lit(False))).alias(f"_n_{i}_{j}"))
+    aggs += [F.count_if(F.coalesce(F.col("_g") == F.lit(j + 1), F.lit(False))).alias(f"_p_{j}")
+             for j in range(len(group.levels))]
+    return aggs
+
+
+def _as_cell_map(band: Axis, group: Axis, values: Column, matches: bool) -> Column:
+    """A cell map for `rate_rows` from an array of per-cell counts in grid order.
+
+    As totals the entries are [n, 0]; as matches they are [n, n], so that `rate_rows`
+    reads n_total from the totals and n_match from the row's own cells.
+    """
+    keys = [(i + 1) * 1000 + j + 1 for i in range(len(band.levels))
+            for j in range(len(group.levels))]
+    entries = [F.array(F.element_at(values, k + 1),
+                       F.element_at(values, k + 1) if matches else F.lit(0).cast("bigint"))
+               for k in range(len(keys))]
+    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*entries))
+
+
+def observed_rates(df: DataFrame, cat: ObservedCategory, band: Axis, group: Axis,
+                   default_only: bool = True) -> DataFrame:
+    """Rates of observed categories by band and group.
+
+    One aggregate per category (NULL included) counts its rows in every grid cell and
+    every group level. A single global aggregate over those rows then sums the known
+    categories' cells (the denominators), the group levels (the grid) and, with
+    `min_by` on the order key, picks the cells of the default category: one scan and
+    two small aggregation steps. With `default_only=False` every category that occurs
+    gets its rows, tagged with `value`, against the same global row read by a scalar
+    subquery.
+    """
+    one = [Measure(F.lit(True), F.lit(True))]
+    band_index = position_of(band.expr, band.levels)
+    group_index = position_of(group.expr, group.levels)
+    base = df.select(cat.expr.alias("category"), band_index.alias("_b"),
+                     group_index.alias("_g"))
+    per_cat = base.groupBy("category").agg(*_cell_vector_aggs(band, group))
+    names = [f"_n_{i}_{j}" for i in range(len(band.levels)) for j in range(len(group.levels))]
+    known = F.col("category").isNotNull()
+    order_key = F.when(known, F.struct(*cat.order))
+    vector = F.array(*[F.col(n) for n in names])
+    totals = F.array(*[F.coalesce(F.sum(F.when(known, F.col(n))), F.lit(0)) for n in names])
+    presence = F.array(*[F.sum(f"_p_{j}") for j in range(len(group.levels))])
+    summary = per_cat.agg(totals.alias("_totals"), presence.alias("_presence"),
+                          F.min_by(vector, order_key).alias("_default"),
+                          F.count(order_key).alias("_n_known"))
+    if default_only:
+        chosen = summary.where(F.col("_n_known") > 0).select(
+            _as_cell_map(band, group, F.col("_default"), True).alias("_cells"),
+            _as_cell_map(band, group, F.col("_totals"), False).alias("_all"),
+            F.col("_presence"))
+        return rate_rows(chosen, band, group, one, presence=F.col("_presence"),
+                         totals=F.col("_all"))
+    glob = summary.select(F.struct("_totals", "_presence").alias("_glob")).scalar()
+    rows = per_cat.where(known).select(
+        F.col("category").alias("value"), _as_cell_map(band, group, vector, True).alias("_cells"),
+        glob.alias("_glob"))
+    rows = rows.withColumn("_all", _as_cell_map(band, group, F.col("_glob._totals"), False))
+    return rate_rows(rows, band, group, one, by=["value"], presence=F.col("_glob._presence"),
+                     totals=F.col("_all"))

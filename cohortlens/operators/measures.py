@@ -29,6 +29,6 @@ def with_age_band(df: DataFrame, age: str = "age",
     """Adds age_years, age_band and age_band_order; rows in no band get NULL bands."""
     years = F.col(age) / F.lit(days_per_year)
     with_years = df.withColumn("age_years", years)
-    order = band_order(F.col("age_years"), bands)
+    order = band_order("age_years", bands)
     return with_years.withColumn("age_band_order", order).withColumn(
         "age_band", band_label(F.col("age_band_order"), bands))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlens import presets
-from cohortlens.functions import clip, decode, to_number
+from cohortlens.functions.columns import _case, _number_sql, coerced_flag, expr, sql_of
 
 # Columns added by prepare, in the order they are appended.
 DERIVED_COLUMNS = ("age_years", "gender_label", "chol_label", "gluc_label")
@@ -29,13 +28,13 @@ def prepare(df: DataFrame,
     if missing:
         raise ValueError(f"prepare needs the columns {missing}")
     types = {f.name: f.dataType for f in df.schema.fields}
-    flag_exprs = {c: clip(to_number(c, types[c]), 0, 1) for c in flags if c in types}
-    chol = to_number("cholesterol", types["cholesterol"])
-    gluc = to_number("gluc", types["gluc"])
+    flag_exprs = {c: coerced_flag(c, types[c]) for c in flags if c in types}
+    chol = _number_sql("cholesterol", types["cholesterol"])
+    gluc = _number_sql("gluc", types["gluc"])
     return df.withColumns({
         **flag_exprs,
-        "age_years": F.col("age") / F.lit(days_per_year),
-        "gender_label": decode("gender", gender_labels),
-        "chol_label": decode(chol, level_labels),
-        "gluc_label": decode(gluc, level_labels),
+        "age_years": expr(f"{sql_of('age')} / {int(days_per_year)}"),
+        "gender_label": expr(_case(sql_of("gender"), list(gender_labels.items()))),
+        "chol_label": expr(_case(f"({chol})", list(level_labels.items()))),
+        "gluc_label": expr(_case(f"({gluc})", list(level_labels.items()))),
     })

@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import presets
+from cohortlens.functions import band_order
 from cohortlens.operators.axes import age_band_axis, gender_axis
 from cohortlens.operators.categories import (declared_options, declared_rates,
-                                             observed_all_rates, observed_default_rates,
                                              observed_distribution, observed_options,
+                                             observed_rates,
                                              pressure_code_category, pressure_label_category,
                                              with_ordinal)
+from cohortlens.operators.cohorts import Measure, axis, band_axis, band_rates
 from cohortlens.plans.exam_views import CODED_EXAMS, EXAMS, prepared_exams
 from cohortlens.sources import read_table
 
@@ -77,8 +80,7 @@ def category_rate_by_age_view(prepared: DataFrame, key: str) -> DataFrame:
         return _empty_like(prepared, RATE_SCHEMA)
     if kind == "declared":
         return declared_rates(prepared, column, age_band_axis(), gender_axis())
-    return observed_default_rates(prepared, _observed(kind, column), age_band_axis(),
-                                  gender_axis())
+    return observed_rates(prepared, _observed(kind, column), age_band_axis(), gender_axis())
 
 
 def category_rate_all_options_view(prepared: DataFrame, key: str) -> DataFrame:
@@ -88,8 +90,8 @@ def category_rate_all_options_view(prepared: DataFrame, key: str) -> DataFrame:
         rows = declared_rates(prepared, column, age_band_axis(), gender_axis(),
                               default_only=False)
     else:
-        rows = observed_all_rates(prepared, _observed(kind, column), age_band_axis(),
-                                  gender_axis())
+        rows = observed_rates(prepared, _observed(kind, column), age_band_axis(),
+                              gender_axis(), default_only=False)
     return rows.select(F.lit(key).alias("category_var"), *rows.columns)
 
 
@@ -167,3 +169,25 @@ def bp_label_catalog_view(exams: DataFrame, column: str = "bp_category_encoded")
 
 def bp_label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return bp_label_catalog_view(read_table(spark, data_dir, EXAMS))
+
+
+def value_band_rate_view(events: DataFrame, value: str = "value", group: str = "user_id",
+                         category: str = "event_type", match: str = "purchase") -> DataFrame:
+    """Share of rows whose `category` is exactly `match`, by band of `value` and key parity.
+
+    The bands are the age preset's edges and labels; the group is `group` modulo 2 with
+    the sign of the key, so its levels are -1, 0 and 1. The rate kernel is the same as
+    for exams: one aggregate and zero-filled cells.
+    """
+    band = band_axis(band_order(value, presets.AGE_BANDS), presets.AGE_BANDS.labels,
+                     "value_band", "band_order")
+    parity = axis(F.col(group) % 2, (-1, 0, 1), "user_parity", dtype="bigint")
+    cat = F.col(category)
+    rows = band_rates(events, band, parity,
+                      [Measure(cat.isNotNull(), cat == F.lit(match))])
+    return rows.select("value_band", "band_order", "user_parity", "n_total", "n_match",
+                       "proportion")
+
+
+def events_purchase_rate_by_value_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return value_band_rate_view(read_table(spark, data_dir, "events"))

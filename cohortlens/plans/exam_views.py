@@ -189,3 +189,26 @@ def level_by_status_view(prepared: DataFrame, label_col: str = "chol_label",
 
 def category_by_status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_by_status_view(prepared_exams(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The prepared tables themselves
+# ---------------------------------------------------------------------------
+
+def write_prepared(spark: SparkSession, data_dir: str, table: str,
+                   out_dir: str | None = None) -> DataFrame:
+    """Prepares `table`, writes it as a Parquet table and returns a scan of it."""
+    from cohortlens.session import fresh_output_dir
+    from cohortlens.sources import write_table
+    target = out_dir or fresh_output_dir(spark, f"prepared_{table}")
+    return write_table(prepared_exams(spark, data_dir, table), target)
+
+
+def prepare_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exam record with coerced flags, age in years and labels, as a written table."""
+    return write_prepared(spark, data_dir, EXAMS)
+
+
+def prepare_coded_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same preparation for the exports with numeric pressure codes."""
+    return write_prepared(spark, data_dir, CODED_EXAMS)

@@ -56,3 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for the tables of one run of job `name`."""
     return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Writes `df` once to a fresh folder under the shared folder and returns a scan of it.
+
+    This cuts the lineage in one job (an RDD checkpoint would compute the plan twice),
+    and the written files survive the loss of the executors that produced them.
+    """
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

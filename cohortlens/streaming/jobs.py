@@ -26,7 +26,7 @@ from cohortlens import presets
 from cohortlens.functions import is_missing
 from cohortlens.operators import quality
 from cohortlens.operators.axes import age_band_axis, gender_axis
-from cohortlens.operators.cohorts import rate_counts, rate_rows
+from cohortlens.operators.cohorts import fold_cells, rate_cells, rate_rows
 from cohortlens.operators.prepare import prepare
 from cohortlens.plans.exam_views import status_measure
 from cohortlens.sources.export_lines import classify, parsed_rows, quarantined_lines
@@ -172,13 +172,17 @@ def status_rate_stream(spark: SparkSession, landing: str, schema: T.StructType,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keeps the rate of a flag status by age band and gender current.
 
-    The state is the single wide row of cell counts of the batch view, so it does not
-    grow with the data; each trigger publishes the long rows derived from it.
+    The state is the cell counts of the batch view (one row per band x group cell), so
+    it does not grow with the data; each trigger folds the cells and publishes the rows.
     """
     prepared = prepare(landed_files(spark, landing, schema, max_files_per_trigger))
     band, group = age_band_axis(), gender_axis()
     measures = [status_measure(metric, status)]
-    wide = rate_counts(prepared, band, group, measures)
-    return _start(wide, checkpoint, available_now, outputMode="complete",
-                  foreachBatch=_publisher(out_dir, lambda b: rate_rows(b, band, group,
-                                                                       measures)))
+    cells = rate_cells(prepared, band, group, measures)
+
+    def to_rows(batch: DataFrame) -> DataFrame:
+        return rate_rows(fold_cells(batch, len(group.levels), len(measures)), band, group,
+                         measures)
+
+    return _start(cells, checkpoint, available_now, outputMode="complete",
+                  foreachBatch=_publisher(out_dir, to_rows))
