@@ -1,8 +1,9 @@
 """The start-up job over raw CSV exports: parse, quarantine, prepare, report, preview.
 
-The lines are classified in one pass and written once, partitioned by kind; the
-parsed table, the quarantine and the audit are then read from that table (partition
-pruning keeps each read to its own kinds), so the raw lines are split only once.
+The lines are classified and typed in one pass and written once, partitioned by kind:
+the `kind=row` partition is the parsed table and the repeated-header and field-count
+partitions are the quarantine, so one job parses the export and later steps read only
+the partitions they need.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ from cohortlens.operators.quality import quality_report
 from cohortlens.session import fresh_output_dir
 from cohortlens.sources import read_table, write_table
 from cohortlens.sources.export_lines import (classify, file_audit, parsed_rows,
-                                             quarantined_lines)
+                                             quarantined_lines, typed_lines)
 
 EXPORT_LINES = "exam_export_lines"
 PREVIEW_ROWS = 200
 
 
 def classify_to_table(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Writes every classified line once (partitioned by kind) and returns a scan of it."""
-    return write_table(classify(lines), os.path.join(out_dir, "classified"), ["kind"])
+    """Writes every typed line once, partitioned by kind, and returns a scan of it."""
+    return write_table(typed_lines(classify(lines)), os.path.join(out_dir, "lines"), ["kind"])
 
 
 def preview(prepared: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -39,8 +40,8 @@ def run_export_job(lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     Returns scans of the written tables by name.
     """
     classified = classify_to_table(lines, out_dir)
-    parsed = write_table(parsed_rows(classified), os.path.join(out_dir, "parsed"))
-    quarantine = write_table(quarantined_lines(classified), os.path.join(out_dir, "quarantine"))
+    parsed = parsed_rows(classified)
+    quarantine = quarantined_lines(classified)
     prepared = write_table(prepare(parsed), os.path.join(out_dir, "prepared"))
     report = write_table(quality_report(prepared.drop("file_name", "line_no")),
                          os.path.join(out_dir, "report"))
@@ -54,18 +55,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_exam_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed exam rows parsed by each file's own header (quarantine written alongside)."""
-    out_dir = fresh_output_dir(spark, "export_load")
-    classified = classify_to_table(_lines(spark, data_dir), out_dir)
-    write_table(quarantined_lines(classified), os.path.join(out_dir, "quarantine"))
-    return write_table(parsed_rows(classified), os.path.join(out_dir, "parsed"))
+    """Typed exam rows parsed by each file's own header, from the written line table.
+
+    The same write holds the quarantine, in the partitions of the malformed kinds.
+    """
+    classified = classify_to_table(_lines(spark, data_dir), fresh_output_dir(spark, "export_load"))
+    return parsed_rows(classified)
 
 
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export lines that cannot be parsed, with the reason, as a written table."""
+    """The export lines that cannot be parsed, with the reason, from the written line table."""
     out_dir = fresh_output_dir(spark, "export_quarantine")
-    classified = classify_to_table(_lines(spark, data_dir), out_dir)
-    return write_table(quarantined_lines(classified), os.path.join(out_dir, "quarantine"))
+    return quarantined_lines(classify_to_table(_lines(spark, data_dir), out_dir))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Every dashboard view for every parameter value, written as a folder of tables.
 
 The prepared exam tables are written once and every view reads them, so the raw
-tables are scanned and prepared once for the whole snapshot.
+tables are scanned and prepared once for the whole snapshot. The views are small
+jobs, written a few at a time from driver threads.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,23 +49,36 @@ def snapshot_views(exams: DataFrame, coded: DataFrame, raw_exams: DataFrame) ->
     return views
 
 
-def write_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def _write_all(jobs: dict[str, tuple[DataFrame, str]], parallel: int) -> dict[str, DataFrame]:
+    """Writes every (DataFrame, path) with up to `parallel` Spark jobs running at once.
+
+    Each view is a small job; submitting several from driver threads lets the
+    scheduler fill the executors instead of running them one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def write_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
+                   parallel: int = 4) -> DataFrame:
     """Writes the prepared tables and every view under `out_dir`; returns an index.
 
     The index has one row per view: its name, the folder it was written to and its
     row count, read back from the written table.
     """
-    exams = write_table(prepare(read_table(spark, data_dir, ev.EXAMS)),
-                        os.path.join(out_dir, "prepared", ev.EXAMS))
-    coded = write_table(prepare(read_table(spark, data_dir, ev.CODED_EXAMS)),
-                        os.path.join(out_dir, "prepared", ev.CODED_EXAMS))
+    prepared = _write_all({
+        table: (prepare(read_table(spark, data_dir, table)),
+                os.path.join(out_dir, "prepared", table))
+        for table in (ev.EXAMS, ev.CODED_EXAMS)}, parallel)
     raw = read_table(spark, data_dir, ev.EXAMS)
+    views = snapshot_views(prepared[ev.EXAMS], prepared[ev.CODED_EXAMS], raw)
+    paths = {name: os.path.join(out_dir, "views", name) for name in views}
+    written = _write_all({name: (view, paths[name]) for name, view in views.items()}, parallel)
     index = None
-    for name, view in snapshot_views(exams, coded, raw).items():
-        path = os.path.join(out_dir, "views", name)
-        written = write_table(view, path)
-        row = written.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("view"), F.lit(path).alias("path"), "n_rows")
+    for name, table in written.items():
+        row = table.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("view"), F.lit(paths[name]).alias("path"), "n_rows")
         index = row if index is None else index.unionByName(row)
     return index
 

@@ -98,17 +98,36 @@ def classify(lines: DataFrame, columns: Sequence[str] = presets.EXPORT_COLUMNS)
         *[p.alias(f"_pos_{c}") for c, p in positions.items()])
 
 
-def parsed_rows(classified: DataFrame,
-                types: dict[str, str] = presets.EXPORT_TYPES) -> DataFrame:
-    """The data rows of classified lines, typed: numbers parsed, text kept, tokens NULL."""
-    rows = classified.where(F.col("kind") == KIND_ROW)
+def _typed_values(types: dict[str, str]) -> list[Column]:
+    is_row = F.col("kind") == KIND_ROW
     out = []
     for c, dtype in types.items():
         pos = F.col(f"_pos_{c}")
-        field = null_missing(F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int"))))
+        raw = F.when(is_row & (pos > 0), F.try_element_at(F.col("_fields"), pos.cast("int")))
+        field = null_missing(raw)
         value = field if dtype == "string" else parse_number(field, dtype)
         out.append(value.cast(dtype).alias(c))
-    return rows.select("file_name", "line_no", *out)
+    return out
+
+
+def typed_lines(classified: DataFrame,
+                types: dict[str, str] = presets.EXPORT_TYPES) -> DataFrame:
+    """Every classified line with its typed values (NULL unless the line is a data row).
+
+    Written once and partitioned by kind, this one table holds the parsed rows, the
+    quarantine and what the per-file audit needs.
+    """
+    return classified.select("file_name", "line_no", "line", "has_bom", "header_reordered",
+                             "kind", *_typed_values(types))
+
+
+def parsed_rows(classified: DataFrame,
+                types: dict[str, str] = presets.EXPORT_TYPES) -> DataFrame:
+    """The data rows of classified or typed lines: numbers parsed, text kept, tokens NULL."""
+    rows = classified.where(F.col("kind") == KIND_ROW)
+    if "_fields" in classified.columns:
+        return rows.select("file_name", "line_no", *_typed_values(types))
+    return rows.select("file_name", "line_no", *types)
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:

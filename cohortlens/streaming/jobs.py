@@ -29,7 +29,7 @@ from cohortlens.operators.axes import age_band_axis, gender_axis
 from cohortlens.operators.cohorts import fold_cells, rate_cells, rate_rows
 from cohortlens.operators.prepare import prepare
 from cohortlens.plans.exam_views import status_measure
-from cohortlens.sources.export_lines import classify, parsed_rows, quarantined_lines
+from cohortlens.sources.export_lines import classify, parsed_rows, quarantined_lines, typed_lines
 
 
 def landed_files(spark: SparkSession, landing: str, schema: T.StructType,
@@ -61,26 +61,32 @@ def prepared_exams_stream(spark: SparkSession, landing: str, schema: T.StructTyp
 
 def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch)
-        batch_dir = f"batch_id={batch_id}"
-        parsed_rows(classified).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "parsed", batch_dir))
-        quarantined_lines(classified).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "quarantine", batch_dir))
+        typed = typed_lines(classify(batch))
+        typed.write.mode("overwrite").partitionBy("kind").parquet(
+            os.path.join(out_dir, "lines", f"batch_id={batch_id}"))
     return write_batch
 
 
 def export_files_stream(spark: SparkSession, landing: str, schema: T.StructType,
                         out_dir: str, checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Parses landed export files into `out_dir/parsed` and `out_dir/quarantine`."""
+    """Parses landed export files into `out_dir/lines`, one folder per micro-batch.
+
+    Each folder is partitioned by kind: `parsed_batches` and `quarantined_batches` read
+    the data rows and the quarantine from it.
+    """
     lines = landed_files(spark, landing, schema, max_files_per_trigger)
     return _start(lines, checkpoint, available_now, foreachBatch=_batch_writer(out_dir))
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows written by every micro-batch under `folder`, without the batch id."""
-    return spark.read.parquet(folder).drop("batch_id")
+def parsed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The parsed rows written by every micro-batch of `export_files_stream`."""
+    return parsed_rows(spark.read.parquet(os.path.join(out_dir, "lines")))
+
+
+def quarantined_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined lines written by every micro-batch of `export_files_stream`."""
+    return quarantined_lines(spark.read.parquet(os.path.join(out_dir, "lines")))
 
 
 def _publisher(out_dir: str, to_report: Callable[[DataFrame], DataFrame]):

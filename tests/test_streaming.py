@@ -75,5 +75,5 @@ def test_export_files_stream(spark, sf001, run):
                                                 os.path.join(run, "out"),
                                                 os.path.join(run, "ckpt"),
                                                 max_files_per_trigger=1))
-    assert _same(jobs.read_batches(spark, os.path.join(run, "out", "parsed")),
+    assert _same(jobs.parsed_batches(spark, os.path.join(run, "out")),
                  export_job.load_exam_export(spark, sf001))
