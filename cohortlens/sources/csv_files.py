@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets
-from cohortlens.sources.export_lines import null_missing, parse_number
+from cohortlens.sources.export_lines import parse_fields
 
 
 def read_csv(spark: SparkSession, path: str,
@@ -24,10 +24,5 @@ def read_csv(spark: SparkSession, path: str,
     raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
            .option("inferSchema", "false").option("nullValue", "\u0000")
            .option("emptyValue", "").option("mode", "PERMISSIVE").csv(path))
-    out = []
-    for name in raw.columns:
-        field = null_missing(F.col(name), na_values)
-        dtype = types.get(name, "string")
-        value = field if dtype == "string" else parse_number(field, dtype)
-        out.append(value.cast(dtype).alias(name))
-    return raw.select(*out)
+    typed = {name: types.get(name, "string") for name in raw.columns}
+    return parse_fields(raw, [], {name: F.col(name) for name in raw.columns}, typed, na_values)

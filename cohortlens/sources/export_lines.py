@@ -38,12 +38,17 @@ def clean_line(line: Column, first: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Comma-separated fields; double quotes enclose commas and a doubled quote is one quote."""
+    """Comma-separated fields; double quotes enclose commas and a doubled quote is one quote.
+
+    A line without a double quote is split on commas directly; only quoted lines go
+    through the quote-aware pattern, whose per-field unquoting runs interpreted.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(
+    quoted = F.transform(raw, lambda f: F.when(
         f.rlike("(?s)" + QUOTED_PATTERN),
         F.replace(F.regexp_extract(f, "(?s)" + QUOTED_PATTERN, 1), F.lit('""'), F.lit('"')),
     ).otherwise(f))
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def null_missing(field: Column, tokens: Sequence[str] = presets.MISSING_TOKENS) -> Column:
@@ -61,7 +66,7 @@ def parse_number(field: Column, dtype: str) -> Column:
     if dtype in ("double", "float"):
         return F.when(ok, text.try_cast("double"))
     exact = text.try_cast("decimal(38,9)")
-    whole = exact == F.floor(exact)
+    whole = exact % 1 == 0
     return F.when(ok & whole, exact.try_cast(dtype))
 
 
@@ -79,13 +84,14 @@ def headers(lines: DataFrame) -> DataFrame:
 def classify(lines: DataFrame, columns: Sequence[str] = presets.EXPORT_COLUMNS) -> DataFrame:
     """Every line with its kind, its fields and each column's position in its file's header."""
     head = headers(lines)
-    joined = lines.join(head, "file_name", "left")
     first = F.col("line_no") == 1
     text = clean_line(F.col("line"), first)
-    fields = split_fields(text)
+    split = lines.select("*", text.alias("_text")).withColumn("_fields", split_fields(F.col("_text")))
+    joined = split.join(head, "file_name", "left")
+    fields = F.col("_fields")
     kind = (F.when(first, F.lit(KIND_HEADER))
-            .when(text == "", F.lit(KIND_BLANK))
-            .when(text == F.col("_header_text"), F.lit(KIND_HEADER_REPEAT))
+            .when(F.col("_text") == "", F.lit(KIND_BLANK))
+            .when(F.col("_text") == F.col("_header_text"), F.lit(KIND_HEADER_REPEAT))
             .when(F.col("_header_fields").isNull()
                   | (F.size(fields) != F.size("_header_fields")), F.lit(KIND_FIELD_COUNT))
             .otherwise(F.lit(KIND_ROW)))
@@ -94,20 +100,52 @@ def classify(lines: DataFrame, columns: Sequence[str] = presets.EXPORT_COLUMNS)
         "file_name", "line_no", "line", "has_bom",
         (F.col("_header_fields") != F.array(*[F.lit(c) for c in columns]))
         .alias("header_reordered"),
-        kind.alias("kind"), fields.alias("_fields"),
+        kind.alias("kind"), "_fields",
         *[p.alias(f"_pos_{c}") for c, p in positions.items()])
 
 
-def _typed_values(types: dict[str, str]) -> list[Column]:
-    is_row = F.col("kind") == KIND_ROW
+def parse_fields(df: DataFrame, keep: Sequence[str], fields: dict[str, Column],
+                 types: dict[str, str],
+                 tokens: Sequence[str] = presets.MISSING_TOKENS) -> DataFrame:
+    """`keep` plus one typed column per entry of `types`, read from the text `fields`.
+
+    Same rules as `null_missing` and `parse_number`, applied in steps that each compute
+    a value once: the field, then its trimmed text, then the parsed number. Written as
+    one nested expression, every CASE branch would look the field up again.
+    """
+    keep = list(keep)
+    numeric = {c for c, dtype in types.items() if dtype != "string"}
+    step = df.select(*keep, *[fields[c].alias(f"_f_{c}") for c in types])
+    text = {c: null_missing(F.col(f"_f_{c}"), tokens) for c in types}
+    step = step.select(*keep, *[
+        (F.btrim(t, F.lit(" ")) if c in numeric else t).alias(f"_t_{c}") for c, t in text.items()])
+    parsed = []
+    for c, dtype in types.items():
+        t = F.col(f"_t_{c}")
+        if dtype == "string":
+            parsed.append(t.alias(f"_v_{c}"))
+        elif dtype in ("double", "float"):
+            parsed.append(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).alias(f"_v_{c}"))
+        else:
+            parsed.append(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,9)"))
+                          .alias(f"_v_{c}"))
+    step = step.select(*keep, *parsed)
     out = []
     for c, dtype in types.items():
-        pos = F.col(f"_pos_{c}")
-        raw = F.when(is_row & (pos > 0), F.try_element_at(F.col("_fields"), pos.cast("int")))
-        field = null_missing(raw)
-        value = field if dtype == "string" else parse_number(field, dtype)
-        out.append(value.cast(dtype).alias(c))
-    return out
+        v = F.col(f"_v_{c}")
+        if c in numeric and dtype not in ("double", "float"):
+            # `v % 1` keeps all nine decimals; comparing v with floor(v) widens both
+            # to decimal(38,8) and would take 1.000000001 for a whole number.
+            v = F.when(v % 1 == 0, v.try_cast(dtype))
+        out.append(v.cast(dtype).alias(c))
+    return step.select(*keep, *out)
+
+
+def _export_fields(types: dict[str, str]) -> dict[str, Column]:
+    is_row = F.col("kind") == KIND_ROW
+    return {c: F.when(is_row & (F.col(f"_pos_{c}") > 0),
+                      F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}").cast("int")))
+            for c in types}
 
 
 def typed_lines(classified: DataFrame,
@@ -117,8 +155,8 @@ def typed_lines(classified: DataFrame,
     Written once and partitioned by kind, this one table holds the parsed rows, the
     quarantine and what the per-file audit needs.
     """
-    return classified.select("file_name", "line_no", "line", "has_bom", "header_reordered",
-                             "kind", *_typed_values(types))
+    return parse_fields(classified, ["file_name", "line_no", "line", "has_bom",
+                                     "header_reordered", "kind"], _export_fields(types), types)
 
 
 def parsed_rows(classified: DataFrame,
@@ -126,7 +164,7 @@ def parsed_rows(classified: DataFrame,
     """The data rows of classified or typed lines: numbers parsed, text kept, tokens NULL."""
     rows = classified.where(F.col("kind") == KIND_ROW)
     if "_fields" in classified.columns:
-        return rows.select("file_name", "line_no", *_typed_values(types))
+        return parse_fields(rows, ["file_name", "line_no"], _export_fields(types), types)
     return rows.select("file_name", "line_no", *types)
 
 

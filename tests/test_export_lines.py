@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortlens import presets
 from cohortlens.plans import export_job
-from cohortlens.sources.export_lines import classify, parsed_rows, quarantined_lines, split_fields
+from cohortlens.sources.export_lines import (classify, parse_fields, parsed_rows, quarantined_lines,
+                                             split_fields)
 
 DECIMAL = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$")
 
@@ -96,6 +97,32 @@ def test_split_fields_quoting(spark):
     assert got == cases
 
 
+def test_number_fields_match_python(spark):
+    # Made-up fields: signs, bare points, padding, exponents, tokens, nine decimals.
+    fields = ["12", " 12 ", "+7", "-0", "1.", ".0", "+.0", "1.50", "1.5", "1.000000001",
+              "1.000000000", "1e3", "0x10", "NaN", "nan", "NA", "", "12 5", "\t3",
+              "99999999999999999999", "9223372036854775807", "2147483648", "-2147483648", None]
+    types = {"as_long": "bigint", "as_int": "int", "as_double": "double", "as_text": "string"}
+    df = spark.createDataFrame([(f,) for f in fields], "f string")
+    got = parse_fields(df, ["f"], {c: F.col("f") for c in types}, types).collect()
+
+    def expected(field, dtype):
+        if field is None or field == "" or field in presets.MISSING_TOKENS:
+            return None
+        if dtype == "string":
+            return field
+        value = _number(field, "double" if dtype == "double" else "bigint")
+        if dtype == "int" and value is not None and not -2**31 <= value < 2**31:
+            return None
+        if dtype == "bigint" and value is not None and not -2**63 <= value < 2**63:
+            return None
+        return value
+
+    for row in got:
+        for c, dtype in types.items():
+            assert row[c] == expected(row["f"], dtype), (row["f"], c, row[c])
+
+
 def test_export_job_writes_every_table(spark, sf001, tmp_path):
     lines = spark.read.parquet(f"{sf001}/exam_export_lines.parquet")
     tables = export_job.run_export_job(lines, str(tmp_path / "job"))
