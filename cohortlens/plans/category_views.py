@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens import presets
 from cohortlens.functions import band_order
@@ -28,15 +29,28 @@ CATEGORY_VARIABLES = {
     "bp_text": (EXAMS, "label", "bp_category_encoded"),
     "bp_code": (CODED_EXAMS, "code", "bp_category_encoded"),
 }
+# The pressure category of any table: a numeric column holds codes, any other labels.
+PRESSURE_KEY = "bp"
+PRESSURE_COLUMN = "bp_category_encoded"
 
 
 def _variable(key: str):
     if key not in CATEGORY_VARIABLES:
         raise ValueError(f"unknown category variable {key!r}; use one of "
-                         f"{sorted(CATEGORY_VARIABLES)}")
+                         f"{sorted([*CATEGORY_VARIABLES, PRESSURE_KEY])}")
     return CATEGORY_VARIABLES[key]
 
 
+def _resolve(prepared: DataFrame, key: str) -> tuple[str, str]:
+    """The kind and column of a variable; `bp` takes its kind from the column's type."""
+    if key == PRESSURE_KEY:
+        numeric = (PRESSURE_COLUMN in prepared.columns
+                   and isinstance(prepared.schema[PRESSURE_COLUMN].dataType, T.NumericType))
+        return ("code" if numeric else "label"), PRESSURE_COLUMN
+    _, kind, column = _variable(key)
+    return kind, column
+
+
 def _observed(kind: str, column: str):
     return pressure_label_category(column) if kind == "label" else pressure_code_category(column)
 
@@ -54,7 +68,7 @@ RATE_SCHEMA = ("age_band string, age_band_order int, gender_label string, gender
 
 def category_options_view(prepared: DataFrame, key: str) -> DataFrame:
     """Ordered options of a category variable and the default (position 1)."""
-    _, kind, column = _variable(key)
+    kind, column = _resolve(prepared, key)
     if column not in prepared.columns:
         return _empty_like(prepared, OPTIONS_SCHEMA)
     if kind == "declared":
@@ -64,7 +78,7 @@ def category_options_view(prepared: DataFrame, key: str) -> DataFrame:
 
 def category_distribution_view(prepared: DataFrame, key: str) -> DataFrame:
     """Rows per category and gender with each gender's share of the category."""
-    _, kind, column = _variable(key)
+    kind, column = _resolve(prepared, key)
     if kind == "declared":
         from cohortlens.plans.exam_views import level_distribution_view
         return level_distribution_view(prepared, column)
@@ -75,7 +89,7 @@ def category_distribution_view(prepared: DataFrame, key: str) -> DataFrame:
 
 def category_rate_by_age_view(prepared: DataFrame, key: str) -> DataFrame:
     """Share of each age band and gender in the default category of the variable."""
-    _, kind, column = _variable(key)
+    kind, column = _resolve(prepared, key)
     if column not in prepared.columns:
         return _empty_like(prepared, RATE_SCHEMA)
     if kind == "declared":
@@ -85,7 +99,7 @@ def category_rate_by_age_view(prepared: DataFrame, key: str) -> DataFrame:
 
 def category_rate_all_options_view(prepared: DataFrame, key: str) -> DataFrame:
     """Rates for every option of the variable, tagged with category_var and value."""
-    _, kind, column = _variable(key)
+    kind, column = _resolve(prepared, key)
     if kind == "declared":
         rows = declared_rates(prepared, column, age_band_axis(), gender_axis(),
                               default_only=False)

@@ -130,3 +130,14 @@ def test_prepare_keeps_every_row(spark, data_dir):
     flags = prepared.agg(*[F.count_if((F.col(c) < 0) | (F.col(c) > 1)).alias(c)
                            for c in ("smoke", "alco", "active", "cardio")]).first()
     assert list(flags) == [0, 0, 0, 0]
+
+
+def test_pressure_key_follows_the_column_type(spark, data_dir):
+    exams = ev.prepared_exams(spark, data_dir, ev.EXAMS)
+    coded = ev.prepared_exams(spark, data_dir, ev.CODED_EXAMS)
+    for table, fixed in ((exams, "bp_text"), (coded, "bp_code")):
+        for view in (cv.category_options_view, cv.category_distribution_view,
+                     cv.category_rate_by_age_view):
+            assert sorted(view(table, "bp").collect()) == sorted(view(table, fixed).collect())
+    with pytest.raises(ValueError, match="bp"):
+        cv.category_options_view(exams, "pressure")
