@@ -159,3 +159,16 @@ def test_numeric_codes_order_and_missing(spark, edge):
                         & F.col("gender_label").isNotNull()
                         & (F.col("age_years") >= 0) & (F.col("age_years") < 120)).count()
     assert sum(r["n_total"] for r in rates) == known
+
+
+def test_prepare_names_an_absent_level_column(spark, tmp_path):
+    folder = tmp_path / "no_chol"
+    folder.mkdir()
+    header, *rows = EDGE_CSV.strip().split("\n")
+    drop = header.split(",").index("cholesterol")
+    with open(folder / "exams.csv", "w", encoding="utf-8") as f:
+        for line in [header, *rows[:2]]:
+            fields = line.split(",")
+            f.write(",".join(fields[:drop] + fields[drop + 1:]) + "\n")
+    with pytest.raises(ValueError, match="cholesterol"):
+        prepare(read_csv(spark, str(folder)))
