@@ -2,7 +2,9 @@
 
 Training and scoring are pyspark.ml stages, so both are distributed: the imputer's
 medians are approximate quantiles, logistic regression runs L-BFGS over tree
-aggregates, and scoring is a projection. Rows are split into training and held-out
+aggregates, and scoring is a projection. The fits pass over the rows several times,
+so the narrow numeric model frame is written once and every pass reads it instead of
+preparing the raw columns again. Rows are split into training and held-out
 sets by a hash of their id, so the split is stable across runs and partitionings.
 """
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import null_nan, to_status
 from cohortlens.operators.measures import with_bmi
 from cohortlens.plans.exam_views import prepared_exams
+from cohortlens.session import materialize
 
 FEATURES = ("age_years", "is_male", "height", "weight", "bmi", "ap_hi", "ap_lo",
             "cholesterol", "gluc", "smoke", "alco", "active")
@@ -37,6 +40,19 @@ def model_frame(prepared: DataFrame) -> DataFrame:
     return with_features.withColumn("label", F.col("label_int").cast("double"))
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spreads the model rows round-robin over the cores when the scan gives fewer parts.
+
+    The fits pass over the rows many times, so a table stored as a few large row groups
+    would run every pass in a few tasks. A frame that already has a partition per core
+    is returned as it is: a large input is never shuffled for this.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= cores:
+        return frame
+    return frame.repartition(cores)
+
+
 def risk_pipeline() -> Pipeline:
     imputed = [f"{c}_imputed" for c in FEATURES]
     return Pipeline(stages=[
@@ -71,5 +87,5 @@ def held_out_auc(scored: DataFrame) -> float:
 
 def cardio_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains on the exam records and scores every exam."""
-    frame = model_frame(prepared_exams(spark, data_dir))
+    frame = materialize(spread(model_frame(prepared_exams(spark, data_dir))), "risk_model_frame")
     return score(train(frame), frame)
