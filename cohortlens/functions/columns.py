@@ -71,14 +71,35 @@ def strip_chars(c: str | Column, chars: str = presets.WHITESPACE) -> Column:
     return F.btrim(c, F.lit(chars))
 
 
-def _number_sql(c: str | Column, dtype: T.DataType | None) -> str:
-    if dtype is not None and isinstance(dtype, T.NumericType):
-        return f"nanvl(CAST({sql_of(c)} AS DOUBLE), CAST(NULL AS DOUBLE))"
-    text = f"btrim(CAST({sql_of(c)} AS STRING), {sql_literal(presets.WHITESPACE)})"
+def is_numeric(dtype: T.DataType | None) -> bool:
+    return dtype is not None and isinstance(dtype, T.NumericType)
+
+
+def _stripped_sql(c: str | Column) -> str:
+    return f"btrim(CAST({sql_of(c)} AS STRING), {sql_literal(presets.WHITESPACE)})"
+
+
+def _parsed_text_sql(text: str) -> str:
     return (f"CASE WHEN {text} RLIKE {sql_literal(DECIMAL_PATTERN)} "
             f"THEN TRY_CAST({text} AS DOUBLE) END")
 
 
+def _number_sql(c: str | Column, dtype: T.DataType | None) -> str:
+    if is_numeric(dtype):
+        return f"nanvl(CAST({sql_of(c)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+    return _parsed_text_sql(_stripped_sql(c))
+
+
+def stripped_text(c: str | Column) -> Column:
+    """The value as text without outer white space (the first step of `to_number`)."""
+    return expr(_stripped_sql(c))
+
+
+def parsed_text(stripped: str) -> Column:
+    """The number in a column made by `stripped_text`, NULL when it is no decimal number."""
+    return expr(_parsed_text_sql(sql_of(stripped)))
+
+
 def to_number(c: str, dtype: T.DataType | None = None) -> Column:
     """Reads a column as a double; anything that is no decimal number becomes NULL.
 
