@@ -11,17 +11,22 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "cohortlens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on and the UI off.
+    """A session with adaptive execution on, the UI off and RocksDB streaming state.
 
     On a cluster leave `master` unset and let spark-submit supply it; there
-    `spark.checkpoint.dir` must name a shared folder (HDFS, S3, ...).
+    `spark.checkpoint.dir` must name a shared folder (HDFS, S3, ...). The running
+    quality report remembers every distinct row and id it has seen, so its state grows
+    with the data; RocksDB keeps that state on local disk rather than on the heap and
+    checkpoints it with the query.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

@@ -124,6 +124,8 @@ def quality_counters_stream(spark: SparkSession, landing: str, schema: T.StructT
     Row, missing-value and rule counts are sums of per-row indicators. Distinct rows and
     distinct keys are counted as the first occurrences passed by streaming deduplication,
     whose state store remembers every row and key already seen, across restarts too.
+    That state grows with the distinct rows, so on large loads run it with the RocksDB
+    state store (as `cohortlens.session.build_session` does), which keeps it on disk.
     """
     prepared = _normalised(prepare(landed_files(spark, landing, schema, max_files_per_trigger)))
     cols = prepared.columns
