@@ -61,7 +61,7 @@ def _write_all(jobs: dict[str, tuple[DataFrame, str]], parallel: int) -> dict[st
 
 
 def write_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
-                   parallel: int = 4) -> DataFrame:
+                   parallel: int = 8) -> DataFrame:
     """Writes the prepared tables and every view under `out_dir`; returns an index.
 
     The index has one row per view: its name, the folder it was written to and its
