@@ -64,6 +64,7 @@ DISTRIBUTION_SCHEMA = ("category string, category_order int, gender_label string
                        "gender_order int, n bigint, total bigint, share double")
 RATE_SCHEMA = ("age_band string, age_band_order int, gender_label string, gender_order int, "
                "n_total bigint, n_match bigint, proportion double")
+PER_CLINIC_RATE_SCHEMA = "clinic_id bigint, category_var string, value string, " + RATE_SCHEMA
 
 
 def category_options_view(prepared: DataFrame, key: str) -> DataFrame:
@@ -97,6 +98,41 @@ def category_rate_by_age_view(prepared: DataFrame, key: str) -> DataFrame:
     return observed_rates(prepared, _observed(kind, column), age_band_axis(), gender_axis())
 
 
+def category_rate_by_age_per_clinic_view(prepared: DataFrame, key: str = "chol",
+                                         value: str | None = None) -> DataFrame:
+    """The rate of one option by age band and gender, computed separately for every clinic.
+
+    The option is `value`, or else the default option of the whole table, read by a
+    scalar subquery, so every clinic is measured against the same choice. Genders
+    shown are those present in the whole table. One scan with partial aggregation per
+    (clinic, band, gender) cell: a clinic with a third of the rows still leaves every
+    task as a few cell counters.
+    """
+    kind, column = _resolve(prepared, key)
+    if column not in prepared.columns:
+        return _empty_like(prepared, PER_CLINIC_RATE_SCHEMA)
+    if kind == "declared":
+        category = F.col(column)
+        known = category.isin(*presets.LEVELS.values)
+    else:
+        category = _observed(kind, column).expr
+        known = category.isNotNull()
+    if value is not None:
+        chosen = F.lit(value)
+    else:
+        options = category_options_view(prepared, key)
+        chosen = options.where(F.col("position") == 1).select("value").scalar()
+    rows = band_rates(prepared, age_band_axis(), gender_axis(),
+                      [Measure(known, category == chosen)], by=["clinic_id"])
+    return rows.where(chosen.isNotNull()).select(
+        "clinic_id", F.lit(key).alias("category_var"), chosen.alias("value"),
+        *[c for c in rows.columns if c != "clinic_id"])
+
+
+def category_rate_by_age_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_rate_by_age_per_clinic_view(_prepared_for(spark, data_dir, "chol"), "chol")
+
+
 def category_rate_all_options_view(prepared: DataFrame, key: str) -> DataFrame:
     """Rates for every option of the variable, tagged with category_var and value."""
     kind, column = _resolve(prepared, key)

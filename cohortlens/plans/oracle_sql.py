@@ -437,6 +437,25 @@ FROM clinics_seen k CROSS JOIN bands b CROSS JOIN genders g
 LEFT JOIN cells c ON c.clinic_id = k.clinic_id AND c.age_band_order = b.age_band_order
                  AND c.gender_label = g.gender_label"""
 
+CATEGORY_RATE_BY_AGE_PER_CLINIC = f"""WITH {prepared_cte()}, {BANDS_CTE}, {GENDERS_SEEN_CTE},
+chosen AS ({_LEVEL_DEFAULT.format(c="chol_label")}),
+clinics_seen AS (SELECT DISTINCT clinic_id FROM prepared),
+cells AS (
+  SELECT clinic_id, {BAND_ORDER} AS age_band_order, gender_label,
+         count(*) FILTER (WHERE chol_label IN ('Normal', 'Acima do normal', 'Muito acima do normal'))
+           AS n_total,
+         count(*) FILTER (WHERE chol_label = (SELECT value FROM chosen)) AS n_match
+  FROM prepared GROUP BY 1, 2, 3)
+SELECT k.clinic_id, 'chol' AS category_var, (SELECT value FROM chosen) AS value,
+       b.age_band, b.age_band_order, g.gender_label, g.gender_order,
+       CAST(coalesce(c.n_total, 0) AS BIGINT) AS n_total,
+       CAST(coalesce(c.n_match, 0) AS BIGINT) AS n_match,
+       CASE WHEN coalesce(c.n_total, 0) = 0 THEN 0.0 ELSE c.n_match / c.n_total END AS proportion
+FROM clinics_seen k CROSS JOIN bands b CROSS JOIN genders g
+LEFT JOIN cells c ON c.clinic_id = k.clinic_id AND c.age_band_order = b.age_band_order
+                 AND c.gender_label = g.gender_label
+WHERE EXISTS (SELECT 1 FROM chosen)"""
+
 STATUS_BREAKDOWN_BY_REGION = f"""WITH {prepared_cte()},
 with_region AS (SELECT p.*, c.region FROM prepared p LEFT JOIN clinics c USING (clinic_id)),
 regions AS (SELECT DISTINCT region FROM with_region),

@@ -141,3 +141,20 @@ def test_pressure_key_follows_the_column_type(spark, data_dir):
             assert sorted(view(table, "bp").collect()) == sorted(view(table, fixed).collect())
     with pytest.raises(ValueError, match="bp"):
         cv.category_options_view(exams, "pressure")
+
+
+@pytest.mark.parametrize("key", ["chol", "gluc", "bp_text", "bp_code"])
+def test_per_clinic_category_rates_sum_to_the_whole(spark, data_dir, key):
+    table = ev.CODED_EXAMS if key == "bp_code" else ev.EXAMS
+    prepared = ev.prepared_exams(spark, data_dir, table)
+    per_clinic = cv.category_rate_by_age_per_clinic_view(prepared, key)
+    whole = cv.category_rate_by_age_view(prepared, key)
+    summed = {(r["age_band"], r["gender_label"]): (r["t"], r["m"]) for r in per_clinic.groupBy(
+        "age_band", "gender_label").agg(F.sum("n_total").alias("t"), F.sum("n_match").alias("m"))
+        .collect()}
+    expected = {(r["age_band"], r["gender_label"]): (r["n_total"], r["n_match"])
+                for r in whole.collect()}
+    assert summed == expected
+    default = cv.category_options_view(prepared, key).where("position = 1").collect()
+    values = {r["value"] for r in per_clinic.select("value").distinct().collect()}
+    assert values == ({default[0]["value"]} if default else set())

@@ -9,6 +9,7 @@ TABLES = ["exam_records", "coded_exams", "clinics", "events", "lineitem", "docum
 
 CASES = [
     (exam_views.status_rate_by_age_per_clinic, oracle_sql.STATUS_RATE_BY_AGE_PER_CLINIC),
+    (category_views.category_rate_by_age_per_clinic, oracle_sql.CATEGORY_RATE_BY_AGE_PER_CLINIC),
     (exam_views.status_breakdown_by_region, oracle_sql.STATUS_BREAKDOWN_BY_REGION),
     (quality_views.table_shape, oracle_sql.TABLE_SHAPE),
     (quality_views.column_info, oracle_sql.COLUMN_INFO),
