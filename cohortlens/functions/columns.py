@@ -205,3 +205,8 @@ def category_rank(label: str, ranks: Mapping[str, int] = presets.PRESSURE_RANKS,
 
 def column_type(df: DataFrame, name: str) -> T.DataType:
     return df.schema[name].dataType
+
+
+def utc_day(c: str | Column) -> Column:
+    """The calendar day in UTC of a timestamp, whatever the session's time zone."""
+    return expr(f"date_from_unix_date(CAST(floor(unix_micros({sql_of(c)}) / 86400000000) AS INT))")

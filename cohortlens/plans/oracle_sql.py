@@ -233,16 +233,21 @@ RULE_VIOLATIONS_WITHOUT_AP_LO = "\nUNION ALL\n".join(
     for i, (name, pred) in enumerate(RULE_PREDICATES, start=1))
 
 
-def _quality_by(group: str) -> str:
+def _quality_by(group: str, group_sql: str | None = None) -> str:
     rules = ", ".join(f"CAST(sum(n) FILTER (WHERE {pred}) AS BIGINT) AS r{i}"
                       for i, (_, pred) in enumerate(RULE_PREDICATES))
     names = ("n_hi_below_lo", "n_ap_hi_out", "n_ap_lo_out", "n_height_out", "n_weight_out")
     out = ", ".join(f"CAST(coalesce(r{i}, 0) AS BIGINT) AS {n}" for i, n in enumerate(names))
-    return f"""WITH {prepared_cte()},
-versions AS (SELECT *, count(*) AS n FROM prepared GROUP BY ALL),
+    rows = "prepared"
+    derived = ""
+    if group_sql is not None:
+        rows = "grouped_rows"
+        derived = f"\ngrouped_rows AS (SELECT *, {group_sql} AS {group} FROM prepared),"
+    return f"""WITH {prepared_cte()},{derived}
+versions AS (SELECT *, count(*) AS n FROM {rows} GROUP BY ALL),
 per_group AS (SELECT {group}, sum(n) AS n_rows, count(*) AS n_distinct, {rules}
               FROM versions GROUP BY {group}),
-ids AS (SELECT {group}, count(*) AS n_ids FROM (SELECT DISTINCT {group}, id FROM prepared)
+ids AS (SELECT {group}, count(*) AS n_ids FROM (SELECT DISTINCT {group}, id FROM {rows})
         GROUP BY {group})
 SELECT {group}, CAST(n_rows AS BIGINT) AS n_rows,
        CAST(n_rows - n_distinct AS BIGINT) AS n_duplicate_rows,
@@ -252,6 +257,8 @@ FROM per_group JOIN ids USING ({group})"""
 
 QUALITY_BY_CLINIC = _quality_by("clinic_id")
 QUALITY_BY_SOURCE_FILE = _quality_by("source_file")
+QUALITY_BY_LOAD_DAY = _quality_by(
+    "load_day", "DATE '1970-01-01' + CAST(floor(epoch_us(loaded_at) / 86400000000) AS INTEGER)")
 
 
 def _flag_audit(c: str, text: bool) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets
+from cohortlens.functions import utc_day
 from cohortlens.operators import quality
 from cohortlens.operators.measures import with_age_band, with_bmi
 from cohortlens.plans.exam_views import CODED_EXAMS, EXAMS, prepared_exams
@@ -87,6 +88,12 @@ def quality_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_by(prepared_exams(spark, data_dir), "source_file")
 
 
+def quality_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality figures per UTC day of loading, to see when exports start to degrade."""
+    exams = prepared_exams(spark, data_dir)
+    return quality.quality_by(exams.withColumn("load_day", utc_day("loaded_at")), "load_day")
+
+
 def flag_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flag_coercion_audit(read_table(spark, data_dir, EXAMS))
 

@@ -158,3 +158,13 @@ def test_per_clinic_category_rates_sum_to_the_whole(spark, data_dir, key):
     default = cv.category_options_view(prepared, key).where("position = 1").collect()
     values = {r["value"] for r in per_clinic.select("value").distinct().collect()}
     assert values == ({default[0]["value"]} if default else set())
+
+
+def test_load_day_quality_adds_up(spark, data_dir):
+    by_day = qv.quality_by_load_day(spark, data_dir)
+    totals = by_day.agg(*[F.sum(c).alias(c) for c in by_day.columns if c.startswith("n_")]).first()
+    rules = {r["rule"]: r["n_violations"] for r in qv.rule_violations(spark, data_dir).collect()}
+    rows = spark.read.parquet(f"{data_dir}/exam_records.parquet").count()
+    assert totals["n_rows"] == rows
+    assert totals["n_hi_below_lo"] + totals["n_ap_hi_out"] + totals["n_ap_lo_out"] \
+        + totals["n_height_out"] + totals["n_weight_out"] == sum(v or 0 for v in rules.values())

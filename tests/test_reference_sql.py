@@ -22,6 +22,7 @@ CASES = [
     (quality_views.rule_violations_without_ap_lo, oracle_sql.RULE_VIOLATIONS_WITHOUT_AP_LO),
     (quality_views.quality_by_clinic, oracle_sql.QUALITY_BY_CLINIC),
     (quality_views.quality_by_source_file, oracle_sql.QUALITY_BY_SOURCE_FILE),
+    (quality_views.quality_by_load_day, oracle_sql.QUALITY_BY_LOAD_DAY),
     (quality_views.flag_coercion_audit, oracle_sql.FLAG_COERCION_AUDIT),
     (quality_views.bmi_values, oracle_sql.BMI_VALUES),
     (quality_views.age_band_assignment, oracle_sql.AGE_BAND_ASSIGNMENT),
