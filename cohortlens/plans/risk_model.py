@@ -89,3 +89,36 @@ def cardio_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains on the exam records and scores every exam."""
     frame = materialize(spread(model_frame(prepared_exams(spark, data_dir))), "risk_model_frame")
     return score(train(frame), frame)
+
+
+# Probabilities are clipped this far from 0 and 1 before taking logs.
+LOG_LOSS_EPSILON = 1e-15
+
+
+def held_out_quality_by(scored: DataFrame, key: str = "clinic_id") -> DataFrame:
+    """Held-out quality of the classifier per value of `key`.
+
+    Counts, observed disease rate, mean predicted probability, accuracy, Brier score
+    and log loss over the labelled held-out rows: sums of per-row terms, so Spark
+    combines them in every task and a key holding a third of the rows costs no more
+    than any other.
+    """
+    rows = scored.where(F.col("held_out") & F.col("cardio").isNotNull())
+    y = F.col("cardio").cast("double")
+    p = F.col("probability")
+    p_safe = F.least(F.greatest(p, F.lit(LOG_LOSS_EPSILON)), F.lit(1 - LOG_LOSS_EPSILON))
+    loss = -(y * F.log(p_safe) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p_safe))
+    return rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_held_out"),
+        F.count_if(F.col("cardio") == 1).alias("n_positive"),
+        F.avg(y).alias("observed_rate"),
+        F.avg(p).alias("mean_probability"),
+        F.avg((F.col("prediction") == F.col("cardio")).cast("double")).alias("accuracy"),
+        F.avg((p - y) * (p - y)).alias("brier_score"),
+        F.avg(loss).alias("log_loss"))
+
+
+def cardio_risk_model_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains on the exam records and reports held-out quality per clinic."""
+    frame = materialize(spread(model_frame(prepared_exams(spark, data_dir))), "risk_model_frame")
+    return held_out_quality_by(score(train(frame), frame))
