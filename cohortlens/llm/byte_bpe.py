@@ -33,7 +33,7 @@ class ByteBPE:
     Encoded pieces and words are remembered; either memory is emptied when it holds `remembered` entries.
     """
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, remembered: int = 400_000):
+    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, remembered: int = 700_000):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank)
                           for token, rank in (line.split() for line in lines if line.strip())}

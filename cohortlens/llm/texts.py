@@ -117,3 +117,17 @@ def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         last[:-1] &= ~solid[1:] | edge[1:-1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     return slice_keys(prefix_hash(LOWER[data]), start, end), np.searchsorted(start, offsets)
+
+
+DEALT = "bucket long, entries binary"
+
+
+def dealt(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Structured entries dealt out by their field `key`: one packed row for each bucket, which shuffles
+    at a fraction of the cost of a row for each entry."""
+    bucket = (entries["key"] % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    used, start = np.unique(bucket[order], return_index=True)
+    packed = [part.tobytes() for part in np.split(entries[order], start[1:])] if len(used) else []
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(packed, pa.binary())],
+                                      names=["bucket", "entries"])

@@ -16,11 +16,11 @@ _TOGETHER = 2000
 class WordTokenizer:
     """Encodes texts without special tokens, remembering each word's ids.
 
-    This vocabulary drops white space, so a text's ids are those of its words in turn. New words are
-    encoded many at a time, with a mark between them. The memory is emptied at `remembered` words.
+    This vocabulary drops white space and case, so a text's ids are those of its words in turn. New
+    words are encoded many at a time, with a mark between them. The memory is emptied at `remembered` words.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
@@ -49,7 +49,8 @@ class WordTokenizer:
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as unsigned 16-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [(text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+                 for text in texts]
         new = {word for words in split for word in set(words) if word not in self.known}
         if len(self.known) + len(new) > self.remembered:
             self.known.clear()
