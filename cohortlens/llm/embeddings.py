@@ -87,8 +87,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, passes: i
 
     `n_links` counts the other vectors linked directly, `component_id` is the smallest `vec_id`
     reachable by links, and `kept` marks that one. A vector that is null, empty, all zeros or has a
-    null or non-finite component links with nothing.
+    null or non-finite component links with nothing. Rows without an id are left out.
     """
+    vectors = vectors.where("vec_id is not null")
     value = "cast(x as double)"
     sound = F.expr(f"size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x)"
                    f" and abs({value}) < double('infinity')) and exists(embedding, x -> x != 0)")

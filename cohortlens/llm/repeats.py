@@ -158,7 +158,9 @@ def _compare(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """`doc_id` and packed, sorted `spans` of the bytes covered by a string of `length` bytes that also
-    starts elsewhere, in the same or another document. Documents without such bytes have no row."""
+    starts elsewhere, in the same or another document. Documents without such bytes have no row, and
+    neither have those without an id. A repeated row counts as another document."""
+    docs = docs.where("doc_id is not null")
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(batches):
@@ -222,17 +224,15 @@ def kept_bytes(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> l
 def without_repeats(docs: DataFrame, length: int) -> DataFrame:
     """`docs` with the repeated bytes cut out of `text`; a character that is cut in two is dropped.
     Null texts stay null."""
-    spans = repeated_spans(docs, length).withColumnRenamed("spans", "repeated_spans")
-    marked = docs.join(spans, "doc_id", "left")
-    order = docs.columns
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    marked = whole.join(repeated_spans(docs, length), "doc_id", "left")
 
     def clean(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
-        rows = rows.rename_columns(["spans" if c == "repeated_spans" else c for c in rows.schema.names])
         texts = [x.decode("utf-8", "ignore") for x in kept_bytes(data, offsets, rows)]
         return [pa.array(texts, pa.string(), mask=np.asarray(rows.column("text").is_null()))]
 
-    others = [c for c in order if c != "text"]
-    return map_texts(marked, [*others, "repeated_spans"], "text string", clean).select(*order)
+    return map_texts(marked, ["document", "spans"], "kept string", clean).select(
+        F.col("document").withField("text", F.col("kept")).alias("document")).select("document.*")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:

@@ -204,8 +204,10 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     Two documents link when their sets of `words`-word shingles have a Jaccard similarity of at least
     `percent`. A null text or one without words has no shingles and links with nothing; a text
-    of fewer words is one shingle. `docs` is read several times.
+    of fewer words is one shingle. Rows without an id are left out; rows that repeat an id are
+    returned as often, with one class. `docs` is read several times.
     """
+    docs = docs.where("doc_id is not null")
     described = materialize(describe_sets(docs, words), "shingles")
     nodes = described.where("doc_id is not null").select("doc_id", "n_shingles", "node")
     frequency = add_sketches(described.where("part is not null").select("part", "counts"))
@@ -214,10 +216,13 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
 
     def pack_sets(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
-        return [pa.array([s.tobytes() for s in shingle_sets(data, offsets, words)], pa.binary())]
+        found = shingle_sets(data, offsets, words)
+        return [pa.array([set_id(s) for s in found], pa.int64()),
+                pa.array([s.tobytes() for s in found], pa.binary())]
 
     sets = materialize(map_texts(docs.select("doc_id", "text").join(wanted, "doc_id"), ["node"],
-                                 "keys binary", pack_sets), "sets")
+                                 "found long, keys binary", pack_sets)
+                       .where("found = node").dropDuplicates(["node"]).select("node", "keys"), "sets")
     sizes = keys.select("node", "size").distinct()
     pairs = (keys.where("node != leader").select("node", "size", "leader").distinct()
              .join(sizes.select(F.col("node").alias("leader"), F.col("size").alias("other")), "leader")
@@ -237,7 +242,7 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     named = (nodes.where("n_shingles > 0").join(components, "node", "left")
              .select("doc_id", F.coalesce("component", "node").alias("component")))
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(lowest, "component").select("doc_id", "component_id")
+    found = named.join(lowest, "component").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return nodes.join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
