@@ -140,6 +140,24 @@ def shared_keys(docs: DataFrame, frequency: np.ndarray, words: int, percent: int
         match, "key long, node long, size int, leader long")
 
 
+def cell_counts(keys: np.ndarray) -> bytes:
+    """How many of a set's keys fall into each of about an eighth as many cells, by their upper bits."""
+    bits = max(4, (len(keys) // 8).bit_length())
+    cells = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    return np.bincount(cells, minlength=1 << bits).astype(np.uint16).tobytes()
+
+
+@F.pandas_udf(T.LongType())
+def most_overlap(one: pd.Series, two: pd.Series) -> pd.Series:
+    """The most keys that two sets can share, going by their cell counts."""
+    bounds = []
+    for a, b in zip(one, two):
+        a, b = np.frombuffer(a, np.uint16).astype(np.int64), np.frombuffer(b, np.uint16).astype(np.int64)
+        size = min(len(a), len(b))
+        bounds.append(int(np.minimum(a.reshape(size, -1).sum(1), b.reshape(size, -1).sum(1)).sum()))
+    return pd.Series(bounds)
+
+
 @F.pandas_udf(T.LongType())
 def overlap(one: pd.Series, two: pd.Series) -> pd.Series:
     """How many keys two sorted sets share."""
@@ -158,12 +176,15 @@ def similar(shared: Column, one: Column, two: Column, percent: int) -> Column:
 
 
 def similar_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (`a`, `b`) of nodes whose sets are similar."""
-    one = sets.select(F.col("node").alias("a"), F.col("keys").alias("keys_a"))
-    two = sets.select(F.col("node").alias("b"), F.col("keys").alias("keys_b"))
-    size_a, size_b = F.length("keys_a") / 8, F.length("keys_b") / 8
-    return (pairs.join(one, "a").join(two, "b")
-            .where(similar(overlap("keys_a", "keys_b"), size_a, size_b, percent)).select("a", "b"))
+    """The pairs (`a`, `b`) of nodes whose sets are similar. The small cell counts rule most others out,
+    so that few whole sets are sent around."""
+    for field, test in (("cells", most_overlap), ("keys", overlap)):
+        one, two = (sets.select(F.col("node").alias(side), F.col(field).alias(f"{field}_{side}"),
+                                F.col("size").alias(f"size_{side}")) for side in "ab")
+        pairs = (pairs.join(one, "a").join(two, "b")
+                 .where(similar(test(f"{field}_a", f"{field}_b"), F.col("size_a"), F.col("size_b"), percent))
+                 .select("a", "b"))
+    return pairs
 
 
 def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -182,19 +203,26 @@ def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
               .where((100 * F.col("size") >= percent * F.col("least"))
                      & (100 * F.col("most") >= percent * F.col("size")))
               .select("node", "group").distinct())
+    probes = materialize(probes, "probes")
     members = groups.select("node", own).join(sets, "node")
 
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
         union = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in rows["keys"]]))
         return pd.DataFrame({"component": rows["component"][:1], "part": rows["part"][:1],
-                             "tokens": [union.tobytes()]})
+                             "union_keys": [union.tobytes()], "union_cells": [cell_counts(union)]})
 
     wanted = members.join(probes.select("group").distinct(), "group")
-    unions = (wanted.select("group.component", "group.part", "keys").groupBy("component", "part")
-              .applyInPandas(unite, "component long, part long, tokens binary").select(own, "tokens"))
-    opened = (probes.join(sets, "node").join(unions, "group")
-              .where(100 * overlap("keys", "tokens") >= percent * F.length("keys") / 8)
-              .select(F.col("node").alias("a"), "group"))
+    unions = materialize(
+        wanted.select("group.component", "group.part", "keys").groupBy("component", "part").applyInPandas(
+            unite, "component long, part long, union_keys binary, union_cells binary")
+        .select(own, "union_keys", "union_cells"), "unions")
+    opened = probes
+    for field, test in (("cells", most_overlap), ("keys", overlap)):
+        opened = (opened.join(sets.select("node", field, "size"), "node")
+                  .join(unions.select("group", f"union_{field}"), "group")
+                  .where(100 * test(field, f"union_{field}") >= percent * F.col("size"))
+                  .select("node", "group"))
+    opened = opened.withColumnRenamed("node", "a")
     pairs = opened.join(members.select("group", F.col("node").alias("b")), "group").select("a", "b")
     return similar_links(pairs, sets, percent)
 
@@ -218,11 +246,13 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     def pack_sets(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
         found = shingle_sets(data, offsets, words)
         return [pa.array([set_id(s) for s in found], pa.int64()),
+                pa.array([len(s) for s in found], pa.int64()),
+                pa.array([cell_counts(s) for s in found], pa.binary()),
                 pa.array([s.tobytes() for s in found], pa.binary())]
 
     sets = materialize(map_texts(docs.select("doc_id", "text").join(wanted, "doc_id"), ["node"],
-                                 "found long, keys binary", pack_sets)
-                       .where("found = node").dropDuplicates(["node"]).select("node", "keys"), "sets")
+                                 "found long, size long, cells binary, keys binary", pack_sets)
+                       .where("found = node").dropDuplicates(["node"]).drop("found"), "sets")
     sizes = keys.select("node", "size").distinct()
     pairs = (keys.where("node != leader").select("node", "size", "leader").distinct()
              .join(sizes.select(F.col("node").alias("leader"), F.col("size").alias("other")), "leader")
