@@ -32,7 +32,7 @@ def sql_literal(v) -> str:
     out = []
     for ch in str(v):
         if ch in "'\\" or ord(ch) < 0x20 or ord(ch) > 0x7e:
-            out.append(f"\\u{ord(ch):04x}")
+            out.append(f"\\u{ord(ch):04x}" if ord(ch) <= 0xffff else f"\\U{ord(ch):08x}")
         else:
             out.append(ch)
     return "'" + "".join(out) + "'"
@@ -122,11 +122,6 @@ def clip(c: str | Column, low: float, high: float) -> Column:
         c).cast("double")
 
 
-def coerced_flag(c: str, dtype: T.DataType, low: float = 0, high: float = 1) -> Column:
-    """A 0/1 flag read as a number and clipped: to_number then clip in one expression."""
-    return expr(_clip_sql(f"({_number_sql(c, dtype)})", low, high))
-
-
 def _when_chain(c: Column, pairs: Sequence[tuple[object, object]]) -> Column:
     out = None
     for k, v in pairs:
@@ -203,10 +198,6 @@ def category_rank(label: str, ranks: Mapping[str, int] = presets.PRESSURE_RANKS,
     return expr(f"CAST({_case(lowered, list(ranks.items()), default)} AS INT)")
 
 
-def column_type(df: DataFrame, name: str) -> T.DataType:
-    return df.schema[name].dataType
-
-
 def utc_day(c: str | Column) -> Column:
     """The calendar day in UTC of a timestamp, whatever the session's time zone."""
     return expr(f"date_from_unix_date(CAST(floor(unix_micros({sql_of(c)}) / 86400000000) AS INT))")

@@ -22,25 +22,16 @@ from cohortlens.operators.cohorts import (Axis, Measure, band_rates, crosstab_ro
                                           rate_cells, rate_rows)
 
 _LOW_BITS = (1 << 33) - 1
-# Up to this many rows are numbered by one window in a single task, after a count
-# proves the bound; larger inputs take the distributed path.
-SINGLE_TASK_ORDINAL_ROWS = 100_000
 
 
-def with_ordinal(df: DataFrame, order: Sequence[Column], name: str,
-                 single_task_rows: int = SINGLE_TASK_ORDINAL_ROWS) -> DataFrame:
+def with_ordinal(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Adds the 1-based position of each row in the order of `order` (keys unique).
 
-    When a count shows at most `single_task_rows` rows, one window numbers them in a
-    single task; the keys are unique, so the numbering is the same on every run.
-    Otherwise the rows are range-partitioned and sorted, and each row takes its
-    partition index and its offset within the partition from
-    `monotonically_increasing_id`. That result is written once to the session's
-    shared folder, so both uses below see the same numbering. Partition sizes (one row
-    per partition) give each partition's start.
+    The rows are range-partitioned and sorted, and each row takes its partition index and its
+    offset within the partition from `monotonically_increasing_id`. That result is written once
+    to the session's shared folder, so both uses below see the same numbering. Partition sizes
+    (one row per partition) give each partition's start.
     """
-    if df.count() <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     ids = df.orderBy(*order).withColumn("_ordinal_id", F.monotonically_increasing_id())
     fixed = materialize(ids, "ordinal")
     local = fixed.withColumns({

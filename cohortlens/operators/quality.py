@@ -220,7 +220,8 @@ def quality_by(df: DataFrame, group: str, key: str = presets.ID_COLUMN,
     stats = grouped.groupBy(group).agg(*aggs)
     keys = (df.select(group, key).distinct().groupBy(group)
             .agg(F.count(F.lit(1)).alias("_keys")))
-    joined = stats.join(keys, group, "inner")
+    keys = keys.withColumnRenamed(group, "_group")
+    joined = stats.join(keys, stats[group].eqNullSafe(keys["_group"]))
     return joined.select(
         group, F.col("n_rows").cast("bigint").alias("n_rows"),
         (F.col("n_rows") - F.col("_distinct")).cast("bigint").alias("n_duplicate_rows"),
@@ -260,7 +261,8 @@ def approx_distinct_keys(df: DataFrame, key: str = presets.ID_COLUMN,
     so the estimate costs one pass and no shuffle of the keys themselves.
     """
     k = F.col(key)
-    estimate = (F.approx_count_distinct(k, rsd) + F.max(k.isNull().cast("int"))).cast("double")
+    null_key = F.coalesce(F.max(k.isNull().cast("int")), F.lit(0))
+    estimate = (F.approx_count_distinct(k, rsd) + null_key).cast("double")
     n_rows = F.count(F.lit(1)).cast("bigint")
     if by is None:
         return df.agg(n_rows.alias("n_rows"), estimate.alias("approx_distinct_ids"))

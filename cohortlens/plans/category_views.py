@@ -88,11 +88,16 @@ def category_distribution_view(prepared: DataFrame, key: str) -> DataFrame:
     return observed_distribution(prepared, _observed(kind, column), gender_axis())
 
 
-def category_rate_by_age_view(prepared: DataFrame, key: str) -> DataFrame:
-    """Share of each age band and gender in the default category of the variable."""
+def category_rate_by_age_view(prepared: DataFrame, key: str, value: str | None = None) -> DataFrame:
+    """Share of each age band and gender in the category `value` of the variable, by default its
+    first option. A value that never occurs has no matches."""
     kind, column = _resolve(prepared, key)
     if column not in prepared.columns:
         return _empty_like(prepared, RATE_SCHEMA)
+    if value is not None:
+        category = F.col(column) if kind == "declared" else _observed(kind, column).expr
+        known = category.isin(*presets.LEVELS.values) if kind == "declared" else category.isNotNull()
+        return band_rates(prepared, age_band_axis(), gender_axis(), [Measure(known, category == F.lit(value))])
     if kind == "declared":
         return declared_rates(prepared, column, age_band_axis(), gender_axis())
     return observed_rates(prepared, _observed(kind, column), age_band_axis(), gender_axis())
@@ -136,6 +141,8 @@ def category_rate_by_age_per_clinic(spark: SparkSession, data_dir: str) -> DataF
 def category_rate_all_options_view(prepared: DataFrame, key: str) -> DataFrame:
     """Rates for every option of the variable, tagged with category_var and value."""
     kind, column = _resolve(prepared, key)
+    if column not in prepared.columns:
+        return _empty_like(prepared, "category_var string, value string, " + RATE_SCHEMA)
     if kind == "declared":
         rows = declared_rates(prepared, column, age_band_axis(), gender_axis(),
                               default_only=False)

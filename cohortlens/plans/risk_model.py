@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import presets
 from cohortlens.functions import null_nan, to_status
 from cohortlens.operators.measures import with_bmi
 from cohortlens.plans.exam_views import prepared_exams
@@ -26,11 +27,21 @@ from cohortlens.session import materialize
 FEATURES = ("age_years", "is_male", "height", "weight", "bmi", "ap_hi", "ap_lo",
             "cholesterol", "gluc", "smoke", "alco", "active")
 HELD_OUT_BUCKETS = 5
+ADULT_YEARS = (18, 119)
 
 
 def model_frame(prepared: DataFrame) -> DataFrame:
-    """Numeric features (NULL where unknown), the 0/1 label and the split of each row."""
-    with_features = with_bmi(prepared).select(
+    """Numeric features (NULL where unknown), the 0/1 label and the split of each row.
+
+    Values outside the plausibility rules and ages outside the adult range are typing errors, so
+    they count as unknown.
+    """
+    sound = prepared.withColumns({
+        rule.column: F.when(F.col(rule.column).between(rule.low, rule.high), F.col(rule.column))
+        for rule in presets.PLAUSIBILITY_RULES
+        if isinstance(rule, presets.RangeRule) and rule.column in prepared.columns})
+    sound = sound.withColumn("age_years", F.when(F.col("age_years").between(*ADULT_YEARS), F.col("age_years")))
+    with_features = with_bmi(sound).select(
         "id", "clinic_id",
         *[null_nan(F.col(c).cast("double")).alias(c) for c in FEATURES if c != "is_male"],
         F.when(F.col("gender_label").isNotNull(),
@@ -41,16 +52,12 @@ def model_frame(prepared: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Spreads the model rows round-robin over the cores when the scan gives fewer parts.
+    """Spreads the narrow model rows evenly over the session's shuffle partitions.
 
-    The fits pass over the rows many times, so a table stored as a few large row groups
-    would run every pass in a few tasks. A frame that already has a partition per core
-    is returned as it is: a large input is never shuffled for this.
+    The fits pass over the rows many times, so they should not depend on how the table's files
+    happen to be cut.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores)
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def risk_pipeline() -> Pipeline:

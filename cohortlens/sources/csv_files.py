@@ -1,9 +1,10 @@
 """Reading exam exports written as CSV files.
 
-Fields are read as text by Spark's CSV reader (header row, commas, double-quote quoting
-with doubled quotes inside), the usual missing-value tokens become NULL, and numeric
-columns are parsed with the same rules as the raw export lines. Columns not named in
-`types` stay text, so a dirty flag such as 'x' survives until `prepare` reads it.
+Spark's CSV reader splits the records (commas, double-quote quoting with doubled quotes and line breaks
+inside). The first record of each file is that file's header, so files may order their columns
+differently or lack some. The usual missing-value tokens become NULL, and numeric columns are parsed with
+the same rules as the raw export lines. Columns not named in `types` stay text, so a dirty flag such as
+'x' survives until `prepare` reads it.
 """
 
 from __future__ import annotations
@@ -14,15 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets
-from cohortlens.sources.export_lines import parse_fields
+from cohortlens.sources.export_lines import BOM, parse_fields
 
 
 def read_csv(spark: SparkSession, path: str,
              types: Mapping[str, str] = presets.EXPORT_TYPES,
-             na_values: Sequence[str] = presets.MISSING_TOKENS) -> DataFrame:
-    """A lazy scan of CSV files under `path` with typed columns and missing tokens NULL."""
-    raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-           .option("inferSchema", "false").option("nullValue", "\u0000")
+             na_values: Sequence[str] = presets.MISSING_TOKENS,
+             max_fields: int = 64) -> DataFrame:
+    """The records of all CSV files under `path`, with every column that some header names.
+
+    Repeated headers and records with more fields than their header are left out; fields missing at
+    a record's end are NULL.
+    `max_fields` is the largest number of columns a file may have.
+    """
+    columns = [f"_c{i}" for i in range(max_fields)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in columns)).option("multiLine", "true")
+           .option("quote", '"').option("escape", '"').option("nullValue", "\u0000")
            .option("emptyValue", "").option("mode", "PERMISSIVE").csv(path))
-    typed = {name: types.get(name, "string") for name in raw.columns}
-    return parse_fields(raw, [], {name: F.col(name) for name in raw.columns}, typed, na_values)
+    first = F.regexp_replace("_c0", f"^{BOM}", "")
+    records = raw.select(F.col("_metadata.file_path").alias("_file"),
+                         F.array(first, *columns[1:]).alias("_fields"))
+    heads = (records.withColumn("_record", F.monotonically_increasing_id()).groupBy("_file")
+             .agg(F.min_by("_fields", "_record").alias("_all"))
+             .select("_file", F.filter("_all", lambda f: f.isNotNull()).alias("_header")))
+    found = {row[0] for row in heads.select(F.explode("_header")).distinct().collect()}
+    names = [c for c in types if c in found] + sorted(found - set(types))
+    width = F.size("_header")
+    beyond = F.exists(F.slice("_fields", width + 1, F.lit(max_fields)), lambda f: f.isNotNull())
+    rows = records.join(heads, "_file").where(
+        ~beyond & ~F.slice("_fields", F.lit(1), width).eqNullSafe(F.col("_header")))
+    place = {c: F.array_position("_header", F.lit(c)).cast("int") for c in names}
+    fields = {c: F.when(p > 0, F.try_element_at("_fields", p)) for c, p in place.items()}
+    return parse_fields(rows, [], fields, {c: types.get(c, "string") for c in names}, na_values)

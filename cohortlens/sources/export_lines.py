@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from cohortlens import presets
 
 # A field after a leading comma: a quoted field with doubled quotes inside, or plain text.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-QUOTED_PATTERN = r'^"(.*)"$'
+# The possessive quantifier keeps a long quoted field from exhausting the matcher's stack. Text after the
+# closing quote belongs to the field.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"[^,]*|[^,]*)'
+QUOTED_PATTERN = r'(?s)^"((?:[^"]|"")*+)"(.*)$'
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 BOM = "\ufeff"
 
@@ -33,7 +35,7 @@ KIND_FIELD_COUNT = "field_count"
 
 def clean_line(line: Column, first: Column) -> Column:
     """Drops one trailing carriage return, and a leading byte-order mark on line 1."""
-    no_cr = F.regexp_replace(line, r"\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(first & no_cr.startswith(BOM), F.substring(no_cr, 2, 1 << 30)).otherwise(no_cr)
 
 
@@ -45,8 +47,9 @@ def split_fields(text: Column) -> Column:
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     quoted = F.transform(raw, lambda f: F.when(
-        f.rlike("(?s)" + QUOTED_PATTERN),
-        F.replace(F.regexp_extract(f, "(?s)" + QUOTED_PATTERN, 1), F.lit('""'), F.lit('"')),
+        f.rlike(QUOTED_PATTERN),
+        F.concat(F.replace(F.regexp_extract(f, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"')),
+                 F.regexp_extract(f, QUOTED_PATTERN, 2)),
     ).otherwise(f))
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
@@ -56,20 +59,6 @@ def null_missing(field: Column, tokens: Sequence[str] = presets.MISSING_TOKENS)
     return F.when((field == "") | field.isin(*tokens), F.lit(None)).otherwise(field)
 
 
-def parse_number(field: Column, dtype: str) -> Column:
-    """Reads a field trimmed of spaces as a decimal number of type `dtype`.
-
-    Non-numbers are NULL; in integer columns a value that is not whole is NULL too.
-    """
-    text = F.btrim(field, F.lit(" "))
-    ok = text.rlike(DECIMAL_PATTERN)
-    if dtype in ("double", "float"):
-        return F.when(ok, text.try_cast("double"))
-    exact = text.try_cast("decimal(38,9)")
-    whole = exact % 1 == 0
-    return F.when(ok & whole, exact.try_cast(dtype))
-
-
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: its cleaned header text, field names and byte-order mark."""
     first = lines.where(F.col("line_no") == 1)
@@ -81,9 +70,13 @@ def headers(lines: DataFrame) -> DataFrame:
         F.col("line").startswith(BOM).alias("has_bom"))
 
 
-def classify(lines: DataFrame, columns: Sequence[str] = presets.EXPORT_COLUMNS) -> DataFrame:
-    """Every line with its kind, its fields and each column's position in its file's header."""
-    head = headers(lines)
+def classify(lines: DataFrame, columns: Sequence[str] = presets.EXPORT_COLUMNS,
+             head: DataFrame | None = None) -> DataFrame:
+    """Every line with its kind, its fields and each column's position in its file's header.
+
+    `head` holds the files' headers if they are not all among `lines`.
+    """
+    head = headers(lines) if head is None else head
     joined = lines.join(head, "file_name", "left")
     first = F.col("line_no") == 1
     text = clean_line(F.col("line"), first)
@@ -108,8 +101,8 @@ def parse_fields(df: DataFrame, keep: Sequence[str], fields: dict[str, Column],
                  tokens: Sequence[str] = presets.MISSING_TOKENS) -> DataFrame:
     """`keep` plus one typed column per entry of `types`, read from the text `fields`.
 
-    Same rules as `null_missing` and `parse_number`, applied in steps that each compute
-    a value once: the field, then its trimmed text, then the parsed number. Written as
+    Missing tokens are NULL; a number is trimmed of spaces, and text that is no number, or not whole in
+    an integer column, is NULL. The rules are applied in steps that each compute a value once: the field, then its trimmed text, then the parsed number. Written as
     one nested expression, every CASE branch would look the field up again.
     """
     keep = list(keep)
@@ -126,16 +119,16 @@ def parse_fields(df: DataFrame, keep: Sequence[str], fields: dict[str, Column],
         elif dtype in ("double", "float"):
             parsed.append(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).alias(f"_v_{c}"))
         else:
-            parsed.append(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,9)"))
-                          .alias(f"_v_{c}"))
+            # Whole if the text has only zeros after the point, however many digits it has.
+            whole = F.regexp_replace(t, r"[.]0*\z", "")
+            parsed.append(F.when(t.rlike(DECIMAL_PATTERN) & ~whole.contains("."), F.when(
+                whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)).alias(f"_v_{c}"))
     step = step.select(*keep, *parsed)
     out = []
     for c, dtype in types.items():
         v = F.col(f"_v_{c}")
         if c in numeric and dtype not in ("double", "float"):
-            # `v % 1` keeps all nine decimals; comparing v with floor(v) widens both
-            # to decimal(38,8) and would take 1.000000001 for a whole number.
-            v = F.when(v % 1 == 0, v.try_cast(dtype))
+            v = v.try_cast(dtype)
         out.append(v.cast(dtype).alias(c))
     return step.select(*keep, *out)
 

@@ -5,8 +5,7 @@ it left off: files already processed are not read again and none is skipped.
 
 * `prepared_exams_stream` prepares rows as they land and appends them to a Parquet
   table through the file sink, whose commit log makes each row appear exactly once.
-* `export_files_stream` parses landed export files (all lines of a file land together)
-  with the batch parser, writing each micro-batch under its batch id, so a replayed
+* `export_files_stream` parses landed export files with the batch parser, writing each micro-batch under its batch id, so a replayed
   batch overwrites its own output instead of adding to it.
 * `quality_counters_stream` and `status_rate_stream` keep running aggregates in the
   streaming state store and publish the current report after every trigger.
@@ -29,7 +28,8 @@ from cohortlens.operators.axes import age_band_axis, gender_axis
 from cohortlens.operators.cohorts import fold_cells, rate_cells, rate_rows
 from cohortlens.operators.prepare import prepare
 from cohortlens.plans.exam_views import status_measure
-from cohortlens.sources.export_lines import classify, parsed_rows, quarantined_lines, typed_lines
+from cohortlens.sources.export_lines import (KIND_FIELD_COUNT, classify, headers, parsed_rows,
+                                             quarantined_lines, typed_lines)
 
 
 def landed_files(spark: SparkSession, landing: str, schema: T.StructType,
@@ -60,10 +60,24 @@ def prepared_exams_stream(spark: SparkSession, landing: str, schema: T.StructTyp
 
 
 def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+    def folder(name: str, batch_id: int) -> str:
+        return os.path.join(out_dir, name, f"batch_id={batch_id}")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_lines(classify(batch))
-        typed.write.mode("overwrite").partitionBy("kind").parquet(
-            os.path.join(out_dir, "lines", f"batch_id={batch_id}"))
+        spark, lines = batch.sparkSession, batch
+        new = headers(batch)
+        new.write.mode("overwrite").parquet(folder("headers", batch_id))
+        if batch_id:
+            lines = lines.unionByName(
+                spark.read.schema(batch.schema).parquet(folder("waiting", batch_id - 1)))
+        known = (spark.read.schema(new.schema.add("batch_id", "long"))
+                 .parquet(os.path.join(out_dir, "headers"))
+                 .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        lines.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(
+            folder("waiting", batch_id))
+        ready = lines.join(known.select("file_name"), "file_name", "left_semi")
+        typed_lines(classify(ready, head=known)).write.mode("overwrite").partitionBy("kind").parquet(
+            folder("lines", batch_id))
     return write_batch
 
 
@@ -72,6 +86,10 @@ def export_files_stream(spark: SparkSession, landing: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Parses landed export files into `out_dir/lines`, one folder per micro-batch.
 
+    The lines of one export file may land in several batches: the headers seen so far are kept in
+    `out_dir/headers`, and lines whose header has not landed yet wait in `out_dir/waiting` for the
+    batch that brings it. Each batch reads only what earlier ones wrote, so a replay repeats it.
+
     Each folder is partitioned by kind: `parsed_batches` and `quarantined_batches` read
     the data rows and the quarantine from it.
     """
@@ -85,8 +103,13 @@ def parsed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantined_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantined lines written by every micro-batch of `export_files_stream`."""
-    return quarantined_lines(spark.read.parquet(os.path.join(out_dir, "lines")))
+    """The quarantined lines written by every micro-batch of `export_files_stream`, with the lines
+    that still wait for their file's header."""
+    written = quarantined_lines(spark.read.parquet(os.path.join(out_dir, "lines")))
+    waiting = (spark.read.parquet(os.path.join(out_dir, "waiting")).drop("batch_id").distinct()
+               .join(spark.read.parquet(os.path.join(out_dir, "headers")), "file_name", "left_anti"))
+    return written.unionByName(waiting.where("line != ''").select(
+        "file_name", "line_no", "line", F.lit(KIND_FIELD_COUNT).alias("reason")))
 
 
 def _publisher(out_dir: str, to_report: Callable[[DataFrame], DataFrame]):

@@ -170,14 +170,14 @@ def test_load_day_quality_adds_up(spark, data_dir):
         + totals["n_height_out"] + totals["n_weight_out"] == sum(v or 0 for v in rules.values())
 
 
-def test_both_ordinal_paths_number_alike(spark, data_dir):
+def test_ordinals_follow_the_order_however_the_rows_lie(spark, data_dir):
     from cohortlens.operators.categories import pressure_label_category, with_ordinal
     cat = pressure_label_category()
     raw = spark.read.parquet(f"{data_dir}/exam_records.parquet")
     labels = raw.select(cat.expr.alias("category")).where("category IS NOT NULL").distinct()
     order = list(cat.order)
     small = with_ordinal(labels, order, "position")
-    spread = with_ordinal(labels.repartition(7), order, "position", single_task_rows=0)
+    spread = with_ordinal(labels.repartition(7), order, "position")
     got_small = sorted((r["position"], r["category"]) for r in small.collect())
     got_spread = sorted((r["position"], r["category"]) for r in spread.collect())
     assert got_small == got_spread

@@ -6,7 +6,7 @@ from cohortlens.plans import category_views, exam_views, quality_views, risk_mod
 def test_model_beats_chance_on_held_out_rows(spark, sf001):
     scored = risk_model.cardio_risk_model(spark, sf001)
     assert scored.count() == spark.read.parquet(f"{sf001}/exam_records.parquet").count()
-    assert risk_model.held_out_auc(scored) > 0.6
+    assert risk_model.held_out_auc(scored) > 0.69
 
 
 def _plan(df) -> str:
