@@ -26,6 +26,7 @@ from cohortlens.sources.tables import read_table
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
 GROUP_MEMBERS = 64
+GROUP_VISITORS = 256
 _ODD = mix(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -147,6 +148,13 @@ def cell_counts(keys: np.ndarray) -> bytes:
     return np.bincount(cells, minlength=1 << bits).astype(np.uint16).tobytes()
 
 
+def shared_count(one: np.ndarray, two: np.ndarray) -> int:
+    """How many keys two sorted sets, neither of them empty, have in common."""
+    one, two = (one, two) if len(one) < len(two) else (two, one)
+    at = np.minimum(np.searchsorted(two, one), len(two) - 1)
+    return int((two[at] == one).sum())
+
+
 @F.pandas_udf(T.LongType())
 def most_overlap(one: pd.Series, two: pd.Series) -> pd.Series:
     """The most keys that two sets can share, going by their cell counts."""
@@ -161,13 +169,8 @@ def most_overlap(one: pd.Series, two: pd.Series) -> pd.Series:
 @F.pandas_udf(T.LongType())
 def overlap(one: pd.Series, two: pd.Series) -> pd.Series:
     """How many keys two sorted sets share."""
-    counts = []
-    for a, b in zip(one, two):
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        a, b = (a, b) if len(a) < len(b) else (b, a)
-        at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-        counts.append(int((b[at] == a).sum()))
-    return pd.Series(counts)
+    return pd.Series([shared_count(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+                      for a, b in zip(one, two)])
 
 
 def similar(shared: Column, one: Column, two: Column, percent: int) -> Column:
@@ -184,6 +187,7 @@ def similar_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = (pairs.join(one, "a").join(two, "b")
                  .where(similar(test(f"{field}_a", f"{field}_b"), F.col("size_a"), F.col("size_b"), percent))
                  .select("a", "b"))
+        pairs = materialize(pairs, "pairs")  # its size is then known, and a small one is broadcast
     return pairs
 
 
@@ -204,16 +208,16 @@ def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
                      & (100 * F.col("most") >= percent * F.col("size")))
               .select("node", "group").distinct())
     probes = materialize(probes, "probes")
-    members = groups.select("node", own).join(sets, "node")
+    members = materialize(groups.select("node", own).join(probes.select("group").distinct(), "group"),
+                          "members")
 
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
         union = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in rows["keys"]]))
         return pd.DataFrame({"component": rows["component"][:1], "part": rows["part"][:1],
                              "union_keys": [union.tobytes()], "union_cells": [cell_counts(union)]})
 
-    wanted = members.join(probes.select("group").distinct(), "group")
     unions = materialize(
-        wanted.select("group.component", "group.part", "keys").groupBy("component", "part").applyInPandas(
+        members.join(sets, "node").select("group.component", "group.part", "keys").groupBy("component", "part").applyInPandas(
             unite, "component long, part long, union_keys binary, union_cells binary")
         .select(own, "union_keys", "union_cells"), "unions")
     opened = probes
@@ -222,9 +226,32 @@ def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
                   .join(unions.select("group", f"union_{field}"), "group")
                   .where(100 * test(field, f"union_{field}") >= percent * F.col("size"))
                   .select("node", "group"))
-    opened = opened.withColumnRenamed("node", "a")
-    pairs = opened.join(members.select("group", F.col("node").alias("b")), "group").select("a", "b")
-    return similar_links(pairs, sets, percent)
+        opened = materialize(opened, "opened")
+    chunks = opened.groupBy("group").agg(F.ceil(F.count("*") / GROUP_VISITORS).alias("chunks"))
+    where = ["component", "part", "chunk"]
+    visitors = (opened.join(chunks, "group").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")))
+                .join(sets.select("node", "keys"), "node")
+                .select("group.component", "group.part", "chunk", "node", "keys"))
+    inside = (members.join(chunks, "group")
+              .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+              .join(sets.select("node", "keys"), "node")
+              .select("group.component", "group.part", "chunk", F.col("node").alias("member"),
+                      F.col("keys").alias("member_keys")))
+
+    def visit(one: pd.DataFrame, two: pd.DataFrame) -> pd.DataFrame:
+        """One link of each visitor to a member, if it has any: more would change no class."""
+        known = [(b, np.frombuffer(keys, np.uint64)) for b, keys in zip(two["member"], two["member_keys"])]
+        found = []
+        for a, keys in zip(one["node"], one["keys"]):
+            keys = np.frombuffer(keys, np.uint64)
+            for b, other in known:
+                shared = shared_count(keys, other)
+                if 100 * shared >= percent * (len(keys) + len(other) - shared):
+                    found.append((a, b))
+                    break
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return visitors.groupBy(*where).cogroup(inside.groupBy(*where)).applyInPandas(visit, "a long, b long")
 
 
 def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -240,8 +267,8 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     nodes = described.where("doc_id is not null").select("doc_id", "n_shingles", "node")
     frequency = add_sketches(described.where("part is not null").select("part", "counts"))
     keys = materialize(shared_keys(docs, frequency, words, percent), "keys")
-    wanted = keys.select("node").distinct().join(
-        nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
+    wanted = materialize(keys.select("node").distinct().join(
+        nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"), "wanted")
 
     def pack_sets(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
         found = shingle_sets(data, offsets, words)
@@ -252,7 +279,7 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     sets = materialize(map_texts(docs.select("doc_id", "text").join(wanted, "doc_id"), ["node"],
                                  "found long, size long, cells binary, keys binary", pack_sets)
-                       .where("found = node").dropDuplicates(["node"]).drop("found"), "sets")
+                       .where("found = node").drop("found"), "sets")
     sizes = keys.select("node", "size").distinct()
     pairs = (keys.where("node != leader").select("node", "size", "leader").distinct()
              .join(sizes.select(F.col("node").alias("leader"), F.col("size").alias("other")), "leader")
