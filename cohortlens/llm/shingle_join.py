@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets are one node. Two nodes can only be similar if they share one of their
 first few shingles in a common order, so only those are shuffled, rarest first. Nodes that share one are
-hung on a common leader if similar to it, which partitions similar documents into groups. For each group
+hung on a common leader if similar to it, which partitions similar documents into groups. Shingles differ
+in how they pick their leader, so a node in a large crowd of near copies meets several. For each group
 the union of its members' shingles is stored; a node from elsewhere that shares a first shingle with a
 group is held against this union, and only if the overlap could suffice is the group opened and its
 members compared one by one. Every link between different groups is found; links inside a group need
@@ -27,6 +28,7 @@ SKETCH_BITS = 20
 SKETCH_PARTS = 64
 GROUP_MEMBERS = 64
 GROUP_VISITORS = 256
+LEADER_ORDERS = 16
 _ODD = mix(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -106,7 +108,7 @@ def add_sketches(parts: DataFrame) -> np.ndarray:
 
 def shared_keys(docs: DataFrame, frequency: np.ndarray, words: int, percent: int) -> DataFrame:
     """`key`, `node` and `size` of the first keys that more than one node has, each pair once, with the
-    smallest node of the key as its `leader`."""
+    node of the key that comes first in one of `LEADER_ORDERS` shuffled orders as its `leader`."""
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(frequency)
@@ -127,7 +129,8 @@ def shared_keys(docs: DataFrame, frequency: np.ndarray, words: int, percent: int
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         found = np.frombuffer(b"".join(rows["entries"]), entry)
-        found = found[np.lexsort((found["node"], found["key"]))]
+        place = mix(found["node"].view(np.uint64) ^ mix(found["key"] % np.uint64(LEADER_ORDERS)))
+        found = found[np.lexsort((place, found["key"]))]
         new = np.ones(len(found), bool)
         new[1:] = (found["key"][1:] != found["key"][:-1]) | (found["node"][1:] != found["node"][:-1])
         found = found[new]
@@ -192,34 +195,39 @@ def similar_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between nodes of different components, found by way of the groups' unions.
+    """Links that join up the components further, found by way of the groups' unions.
 
-    `groups` gives the `component` and `part` of each node; a part has few members, so its union
-    is of bounded size.
+    `groups` gives the `group` of each node: (`linked`, `members`, `component`, `part`). Nodes of one component
+    are `linked` already; the others are grouped by what they share. A part has few members, so its union
+    is of bounded size. The nodes of the smaller group visit the larger one.
     """
-    own = F.struct("component", "part").alias("group")
-    placed = materialize(keys.join(groups, "node").select("key", "node", "size", "component", own), "keys")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(mixed.where("low != high").select("key"), "key")
-    targets = placed.groupBy("key", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    probes = (placed.select("key", "node", "size", "component").join(targets, "key")
-              .where(F.col("component") < F.col("group.component"))
+    placed = materialize(keys.join(groups, "node"), "keys")
+    whole = F.struct(*[F.col(f"group.{c}").alias(c) for c in ("linked", "members", "component")])
+    mixed = placed.groupBy("key").agg(F.min(whole).alias("low"), F.max(whole).alias("high"))
+    placed = placed.join(mixed.where("low != high or not high.linked"), "key")
+    targets = placed.groupBy("key", F.col("group").alias("host")).agg(
+        F.min("size").alias("least"), F.max("size").alias("most"))
+    probes = (placed.where((whole < F.col("high")) | ~F.col("high.linked"))
+              .select("key", "node", "size", "group").join(targets, "key")
+              .where("group < host and not (group.linked and group.component = host.component)"
+                     " or group = host and not host.linked")
               .where((100 * F.col("size") >= percent * F.col("least"))
                      & (100 * F.col("most") >= percent * F.col("size")))
-              .select("node", "group").distinct())
+              .select("node", F.col("host").alias("group")).distinct())
     probes = materialize(probes, "probes")
-    members = materialize(groups.select("node", own).join(probes.select("group").distinct(), "group"),
-                          "members")
+    members = materialize(groups.join(probes.select("group").distinct(), "group"), "members")
+
+    where = ["linked", "members", "component", "part"]
+    typed = "linked boolean, members long, component long, part long"
 
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
         union = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in rows["keys"]]))
-        return pd.DataFrame({"component": rows["component"][:1], "part": rows["part"][:1],
-                             "union_keys": [union.tobytes()], "union_cells": [cell_counts(union)]})
+        return rows[where].head(1).assign(union_keys=[union.tobytes()], union_cells=[cell_counts(union)])
 
     unions = materialize(
-        members.join(sets, "node").select("group.component", "group.part", "keys").groupBy("component", "part").applyInPandas(
-            unite, "component long, part long, union_keys binary, union_cells binary")
-        .select(own, "union_keys", "union_cells"), "unions")
+        members.join(sets, "node").select("group.*", "keys").groupBy(*where).applyInPandas(
+            unite, f"{typed}, union_keys binary, union_cells binary")
+        .select(F.struct(*where).alias("group"), "union_keys", "union_cells"), "unions")
     opened = probes
     for field, test in (("cells", most_overlap), ("keys", overlap)):
         opened = (opened.join(sets.select("node", field, "size"), "node")
@@ -228,30 +236,40 @@ def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
                   .select("node", "group"))
         opened = materialize(opened, "opened")
     chunks = opened.groupBy("group").agg(F.ceil(F.count("*") / GROUP_VISITORS).alias("chunks"))
-    where = ["component", "part", "chunk"]
     visitors = (opened.join(chunks, "group").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")))
                 .join(sets.select("node", "keys"), "node")
-                .select("group.component", "group.part", "chunk", "node", "keys"))
+                .select("group.*", "chunk", "node", "keys"))
     inside = (members.join(chunks, "group")
               .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
               .join(sets.select("node", "keys"), "node")
-              .select("group.component", "group.part", "chunk", F.col("node").alias("member"),
-                      F.col("keys").alias("member_keys")))
-
-    def visit(one: pd.DataFrame, two: pd.DataFrame) -> pd.DataFrame:
-        """One link of each visitor to a member, if it has any: more would change no class."""
-        known = [(b, np.frombuffer(keys, np.uint64)) for b, keys in zip(two["member"], two["member_keys"])]
+              .select("group.*", "chunk", F.col("node").alias("member"), F.col("keys").alias("member_keys")))
+
+    def visit(visitors: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
+        """Links of the visitors to members, without those between what is joined up already."""
+        if not len(visitors) or not len(inside):
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        sets = [np.frombuffer(x, np.uint64) for x in inside["member_keys"]]
+        sizes, nodes = np.array([len(x) for x in sets]), inside["member"].to_numpy()
+        known, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(known, kind="stable")
+        known, owner = known[order], owner[order]
+        joined = np.zeros(len(sets), int) if inside["linked"].iloc[0] else np.arange(len(sets))
         found = []
-        for a, keys in zip(one["node"], one["keys"]):
+        for node, keys in zip(visitors["node"], visitors["keys"]):
             keys = np.frombuffer(keys, np.uint64)
-            for b, other in known:
-                shared = shared_count(keys, other)
-                if 100 * shared >= percent * (len(keys) + len(other) - shared):
-                    found.append((a, b))
-                    break
+            start, end = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
+            count = end - start
+            places = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+            shared = np.bincount(owner[places], minlength=len(sets))
+            close = np.flatnonzero(100 * shared >= percent * (len(keys) + sizes - shared))
+            classes, first = np.unique(joined[close], return_index=True)
+            found += [(node, other) for other in nodes[close[first]] if other != node]
+            if len(classes) > 1:
+                joined[np.isin(joined, classes)] = classes[0]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    return visitors.groupBy(*where).cogroup(inside.groupBy(*where)).applyInPandas(visit, "a long, b long")
+    by = [*where, "chunk"]
+    return visitors.groupBy(*by).cogroup(inside.groupBy(*by)).applyInPandas(visit, "a long, b long")
 
 
 def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -288,12 +306,13 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     links = materialize(similar_links(
         pairs.select(F.col("node").alias("a"), F.col("leader").alias("b")), sets, percent), "links")
     components = materialize(connected_components(links), "components")
-    sized = components.groupBy("component").agg(F.count("*").alias("members"))
-    placed = (sizes.select("node").join(components, "node", "left")
-              .select("node", F.coalesce("component", "node").alias("component"))
-              .join(sized, "component", "left"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("members", F.lit(1)) / GROUP_MEMBERS))
-    groups = materialize(placed.select("node", "component", part.cast("long").alias("part")), "groups")
+    placed = (keys.groupBy("node").agg(F.min("leader").alias("near")).join(components, "node", "left")
+              .select("node", F.col("component").isNotNull().alias("linked"),
+                      F.coalesce("component", "near").alias("component")))
+    sized = placed.groupBy("linked", "component").agg(F.count("*").alias("members"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / GROUP_MEMBERS)).cast("long").alias("part")
+    groups = materialize(placed.join(sized, ["linked", "component"]).select(
+        "node", F.struct("linked", "members", "component", part).alias("group")), "groups")
     components = materialize(connected_components(
         links.unionByName(group_links(keys.drop("leader"), groups, sets, percent))), "components")
     named = (nodes.where("n_shingles > 0").join(components, "node", "left")
