@@ -14,7 +14,8 @@ _TOGETHER = 2000
 
 
 class WordTokenizer:
-    """Encodes texts without special tokens, remembering each word's ids.
+    """Encodes texts without adding special tokens, remembering each word's ids. The name of a special
+    token that stands in a text gets that token's id, as the library has it.
 
     This vocabulary drops white space and case, so a text's ids are those of its words in turn. New
     words are encoded many at a time, with a mark between them. The memory is emptied at `remembered` words.
@@ -22,7 +23,7 @@ class WordTokenizer:
 
     def __init__(self, path: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.mark = self._ids(_MARK)
@@ -47,10 +48,15 @@ class WordTokenizer:
                 self.known[word] = ids[start:end].tobytes()
                 start = end + 1
 
+    def _lower(self, text: str) -> str:
+        """An ASCII text in lower case, so that fewer words are new; others are left to the library, as are
+        those that would then hold the name of a special token."""
+        lower = text.lower() if text.isascii() else text
+        return text if any(name in lower for name in self.special) else lower
+
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as unsigned 16-bit integers."""
-        split = [(text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
-                 for text in texts]
+        split = [self._lower(text).replace("\n", " ").split(" ") for text in texts]
         new = {word for words in split for word in set(words) if word not in self.known}
         if len(self.known) + len(new) > self.remembered:
             self.known.clear()
