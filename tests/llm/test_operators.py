@@ -13,10 +13,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 
 from cohortlens.llm import (byte_bpe, embeddings, katz, language, packing, quality, repeats, search,
                             shingle_join, training_order)
-from cohortlens.llm.word_bpe import load_word_tokenizer, vocabulary_path
+from cohortlens.llm.word_bpe import WordTokenizer, load_word_tokenizer, vocabulary_path
 
 WORDS = "the of and stone river Haus über niño 漢字 a.b x".split()
 SCHEMA = "doc_id long, text string, score string, node string, lang string"
@@ -227,3 +228,13 @@ def test_quality_of_held_out_texts(spark, none):
     assert sum(held) >= 0.95 * len(held) and all(0 <= r["score"] <= 1 for r in got.values())
     untaught = quality.fit_quality_model(none.selectExpr("text", "cast(null as int) quality"))
     assert quality.predict_quality(docs, untaught, ["doc_id"]).first()["score"] == pytest.approx(0.5)
+
+
+def test_word_tokenizer_equals_the_library_on_odd_texts():
+    path = vocabulary_path(None)
+    plain = Tokenizer.from_file(path)
+    # Texts made up for the test: names of special tokens, control characters, unusual spaces and capitals.
+    texts = ["", " ", "a<|endoftext|>b", "A <|ENDOFTEXT|> b", "<|startoftext|>É", "x\x01y \x01 z", "İ́ ß　Σ",
+             "it's\r\n'S 12\x85​", "\x00 \x02"]
+    for text, ids in zip(texts, WordTokenizer(path).encode_all(texts), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
