@@ -194,9 +194,11 @@ def test_search_equals_scoring_every_document(docs, texts, none):
     mean = sum(length.values()) / len(length)
     rarity = {w: math.log1p((len(texts) - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
     queries = docs.where("doc_id % 7 = 0").selectExpr("doc_id as query_id", "text")
-    got = defaultdict(list)
-    for r in search.search(queries, docs, k=5, words=1000).orderBy("query_id", "rank").collect():
-        got[r["query_id"]].append(r["score"])
+    got, usual, blocks = defaultdict(list), defaultdict(list), defaultdict(list)
+    for found, options in ((got, {"words": 1000}), (usual, {}), (blocks, {"words_at_once": 200})):
+        for r in search.search(queries, docs, k=5, **options).orderBy("query_id", "rank").collect():
+            found[r["query_id"]].append(r["score"])
+    assert got == usual == blocks
     for q in (i for i in texts if i % 7 == 0):
         scores = sorted((sum(rarity[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * length[i] / mean))
                              for w in counts[q] if w in c) for i, c in counts.items()), reverse=True)
