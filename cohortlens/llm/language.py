@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.texts import map_texts
+from cohortlens.llm.texts import map_texts, sample_texts
 from cohortlens.sources.tables import read_table
 
 WINDOW = 256
@@ -178,6 +178,15 @@ def predict_language(docs: DataFrame, network: ByteNetwork, keep: list[str]) ->
     return map_texts(docs, keep, "lang_pred string, score double", predict)
 
 
+def least_score(labelled: DataFrame, network: ByteNetwork, max_texts: int = 3000) -> float:
+    """The score from which on a text counts as written in one of the network's languages: two thirds of
+    what 99 of 100 texts reach whose language (`lang`) the network tells rightly. The distance keeps short
+    and unusual texts in. It is taken from at most `max_texts` texts, and is 0 if there are none."""
+    sample = sample_texts(labelled.where("lang is not null and text != ''").select("lang", "text"), max_texts)
+    known = predict_language(sample, network, ["lang"]).where("lang = lang_pred").select("score").toArrow()
+    return float(np.quantile(known["score"].to_numpy(), 0.01)) * 2 / 3 if known.num_rows else 0.0
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the two thirds of them that are not held out."""
     docs = read_table(spark, data_dir, "documents").withColumn(

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 2 << 20
@@ -74,6 +75,17 @@ def map_texts(docs: DataFrame, keep: Sequence[str], outputs: str,
     return docs.select(*read).mapInArrow(run, schema)
 
 
+def sample_texts(rows: DataFrame, most: int) -> DataFrame:
+    """At most `most` distinct rows, chosen by a hash of their `text`. Copies count once. Only hashes are
+    compared over the whole table."""
+    spread = F.xxhash64("text")
+    others = [c for c in rows.columns if c != "text"]
+    last = (rows.select(spread.alias("spread"), *others).distinct().orderBy("spread").limit(most)
+            .agg(F.max("spread")).first()[0])
+    near = rows.where(spread <= last) if last is not None else rows.limit(0)
+    return near.distinct().orderBy(spread, "text", *others).limit(most)
+
+
 def mix(keys: np.ndarray) -> np.ndarray:
     """Spreads 64-bit keys evenly over their range (the finaliser of splitmix64)."""
     keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
