@@ -33,7 +33,7 @@ DOC = np.dtype([("doc_id", "<i8"), ("tokens", "<i8"), ("train", "<i8")])
 
 def pack(values: np.ndarray) -> bytes:
     """An array compressed by byte planes, so that small numbers take little room."""
-    planes = values.view(np.uint8).reshape(len(values), -1).T
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes).tobytes())
 
 

@@ -4,6 +4,8 @@ Every string of `length` bytes contains an anchor: a half as long string picked
 wherever the string occurs. Anchors meet by hash. Where occurrences of an anchor have equal
 surroundings these are repeated as a whole; only where surroundings differ are the texts around the
 anchor brought together, and a run-length compressed Burrows-Wheeler index tells how far they match.
+The texts around an anchor with very many different surroundings stay apart: there the strings of
+`length` bytes are counted by their hashes, each task sending every hash once for each block of texts.
 """
 
 from __future__ import annotations
@@ -13,16 +15,20 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.texts import DEALT, dealt, map_texts, prefix_hash, slice_keys, text_blocks
+from cohortlens.llm.katz import ask, replies, with_answers
+from cohortlens.llm.texts import BLOCK_BYTES, DEALT, dealt, map_texts, prefix_hash, slice_keys, text_blocks
 from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
 ANCHOR = np.dtype([("key", "<u8"), ("around", "<u8"), ("doc_id", "<i8"), ("at", "<i4"),
                    ("left", "<i4"), ("right", "<i4")])
 SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
+PIECE = np.dtype([("doc_id", "<i8"), ("start", "<i8"), ("size", "<i8")])
+CROWDED = -1  # stands for the bucket of places whose anchor has too many different surroundings
 
 
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -114,8 +120,9 @@ def longest_repeats(text: np.ndarray) -> np.ndarray:
     return np.minimum(longest, count - places)
 
 
-def _meet(rows: pd.DataFrame) -> pd.DataFrame:
-    """Anchors of one bucket: spans that are repeated as a whole, and places to look at closely."""
+def _meet(rows: pd.DataFrame, most: int) -> pd.DataFrame:
+    """Anchors of one bucket: spans that are repeated as a whole, and places to look at closely. Those of
+    an anchor with more than `most` different surroundings are `CROWDED`."""
     found = np.frombuffer(b"".join(rows["entries"]), ANCHOR)
     found = found[np.lexsort((found["at"], found["doc_id"], found["around"], found["key"]))]
     new_key = np.ones(len(found), bool)
@@ -127,12 +134,12 @@ def _meet(rows: pd.DataFrame) -> pd.DataFrame:
     kinds = np.bincount(np.cumsum(new_key) - 1, weights=new)[np.cumsum(new_key) - 1]
     whole, close = copies > 1, new & (kinds > 1)
     parts = []
-    for chosen, key in ((whole, None), (close, found["key"])):
+    for chosen, bucket in ((whole, None), (close & (kinds <= most), rows["bucket"].iloc[0]),
+                           (close & (kinds > most), CROWDED)):
         part = found[chosen]
         parts.append(pd.DataFrame({
             "doc_id": part["doc_id"], "start": part["at"] - part["left"], "end": part["at"] + part["right"],
-            "bucket": pd.array([None] * len(part) if key is None else [rows["bucket"].iloc[0]] * len(part),
-                               "Int64")}))
+            "bucket": pd.array([bucket] * len(part), "Int64")}))
     return pd.concat(parts)
 
 
@@ -156,10 +163,73 @@ def _compare(rows: pd.DataFrame, length: int) -> pd.DataFrame:
                          "end": within[last] + length})
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def _crowded_spans(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated spans among `pieces` (`doc_id`, `start`, `piece`), however many there are. No byte of a
+    document is in two pieces."""
+
+    def gather(batches):
+        task, number, held, size = TaskContext.get().partitionId(), 0, [], 0
+
+        def row():
+            info = np.array([(doc_id, start, len(piece)) for doc_id, start, piece in held], PIECE)
+            return pa.RecordBatch.from_pylist([{"block": task << 24 | number, "pieces": info.tobytes(),
+                                                "text": b"".join(piece for _, _, piece in held)}])
+
+        for batch in batches:
+            for one in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "piece"))):
+                held.append(one)
+                size += len(one[2])
+                if size >= BLOCK_BYTES:
+                    yield row()
+                    number, held, size = number + 1, [], 0
+        if held:
+            yield row()
+
+    def strings(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start of each string of `length` bytes in the block, its piece and its key."""
+        sizes = np.frombuffer(row["pieces"], PIECE)["size"]
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        start = np.arange(len(owner))
+        fits = start + length <= np.cumsum(sizes)[owner]
+        start, owner = start[fits], owner[fits]
+        total = prefix_hash(np.frombuffer(row["text"], np.uint8))
+        return start, owner, slice_keys(total, start, start + length)
+
+    def question(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
+        keys, counts = np.unique(strings(row)[2], return_counts=True)
+        return keys, [counts.astype(np.int64)]
+
+    def answer(keys: np.ndarray, place: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        count = np.bincount(place, weights=values[0], minlength=len(keys))
+        return (count > 1).astype(np.uint8)[place], np.zeros(1, np.int64)
+
+    def mark(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                start, owner, keys = strings(row)
+                hit = replies(row, "seen", np.uint8)[np.unique(keys, return_inverse=True)[1]] == 1
+                start, owner = start[hit], owner[hit]
+                new = np.ones(len(start), bool)
+                new[1:] = (np.diff(start) > 1) | (np.diff(owner) > 0)
+                first = np.flatnonzero(new)
+                last = np.append(first[1:], len(start))[:len(first)] - 1
+                info = np.frombuffer(row["pieces"], PIECE)
+                shift = (info["start"] - np.cumsum(info["size"]) + info["size"])[owner[first]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(info["doc_id"][owner[first]]), pa.array((start[first] + shift).astype(np.int32)),
+                     pa.array((start[last] + shift + length).astype(np.int32))], names=["doc_id", "start", "end"])
+
+    blocks = materialize(pieces.select("doc_id", "start", "piece").mapInArrow(
+        gather, "block long, pieces binary, text binary"), "pieces")
+    return with_answers(blocks, seen=ask(blocks, question, answer, [np.int64])).mapInArrow(
+        mark, "doc_id long, start int, end int")
+
+
+def repeated_spans(docs: DataFrame, length: int, most_surroundings: int = 1000) -> DataFrame:
     """`doc_id` and packed, sorted `spans` of the bytes covered by a string of `length` bytes that also
     starts elsewhere, in the same or another document. Documents without such bytes have no row, and
-    neither have those without an id. A repeated row counts as another document."""
+    neither have those without an id. A repeated row counts as another document. Texts around an anchor
+    are compared in one task unless it has more than `most_surroundings` different ones."""
     docs = docs.where("doc_id is not null")
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -169,9 +239,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     met = materialize(
         docs.select("doc_id", "text").mapInArrow(emit, DEALT).groupBy("bucket").applyInPandas(
-            _meet, "doc_id long, start int, end int, bucket long"), "anchors")
-    close = met.where("bucket is not null").groupBy("doc_id").agg(
-        F.collect_list(F.struct("bucket", "start", "end")).alias("places"))
+            lambda rows: _meet(rows, most_surroundings), "doc_id long, start int, end int, bucket long"), "anchors")
 
     def cut(batches):
         for rows, data, offsets in text_blocks(batches):
@@ -188,10 +256,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                 names=["bucket", "doc_id", "start", "piece"])
 
-    compared = (docs.select("doc_id", "text").join(close, "doc_id")
-                .mapInArrow(cut, "bucket long, doc_id long, start int, piece binary").groupBy("bucket")
-                .applyInPandas(lambda rows: _compare(rows, length), "doc_id long, start int, end int"))
+    def pieces(places: DataFrame) -> DataFrame:
+        close = places.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "start", "end")).alias("places"))
+        return docs.select("doc_id", "text").join(close, "doc_id").mapInArrow(
+            cut, "bucket long, doc_id long, start int, piece binary")
+
+    compared = pieces(met.where(F.col("bucket") != CROWDED)).groupBy("bucket").applyInPandas(
+        lambda rows: _compare(rows, length), "doc_id long, start int, end int")
     spans = met.where("bucket is null").select("doc_id", "start", "end").union(compared)
+    crowded = met.where(F.col("bucket") == CROWDED)
+    if not crowded.isEmpty():
+        spans = spans.union(_crowded_spans(pieces(crowded), length))
     ranges = (spans.where(F.col("end") - F.col("start") >= length).groupBy("doc_id")
               .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 

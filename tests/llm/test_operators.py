@@ -137,6 +137,33 @@ def test_repeats(docs, texts, none):
     assert repeats.without_repeats(none, 100).isEmpty()
 
 
+def test_repeats_around_a_crowded_passage(spark, monkeypatch):
+    rng = random.Random(6)
+    passage = some_text(rng, 40)
+    texts = [some_text(rng, 20) + passage + some_text(rng, 20) for _ in range(40)]
+    texts += [texts[0][30:] + "x", texts[1][:-30], passage[20:] * 2]
+    raw = [t.encode() for t in texts]
+    seen = Counter(t[k:k + 100] for t in raw for k in range(len(t) - 99))
+    gathered = spark.sparkContext.accumulator(0)
+    compare = repeats._compare
+
+    def counted(rows, length):
+        gathered.add(len(rows))
+        return compare(rows, length)
+
+    monkeypatch.setattr(repeats, "_compare", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    pieces = []
+    for most in (10, 1000):
+        spans = {r["doc_id"]: np.frombuffer(r["spans"], repeats.SPAN).tolist()
+                 for r in repeats.repeated_spans(docs, 100, most_surroundings=most).collect()}
+        for i, t in enumerate(raw):
+            cut = {j for k in range(len(t) - 99) if seen[t[k:k + 100]] > 1 for j in range(k, k + 100)}
+            assert cut == {j for a, b in spans.get(i, []) for j in range(a, b)}
+        pieces.append(gathered.value - sum(pieces))
+    assert pieces[0] < 40 <= pieces[1]
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
