@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.texts import map_texts
+from cohortlens.llm.texts import map_texts, sample_texts
 from cohortlens.sources.tables import read_table
 
 PAIRS = 1 << 16
@@ -110,10 +110,10 @@ def _logistic_line(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float
 
 
 def fit_quality_model(labelled: DataFrame, max_texts: int = 6000) -> QualityModel:
-    """Trains on columns `text` and `quality` (0 or 1) of at most `max_texts` rows, chosen by a hash
-    of the text. Rows without a label teach nothing."""
-    sample = (labelled.where("quality in (0, 1)").select("text", F.expr("quality = 1").alias("good"))
-              .orderBy(F.xxhash64("text"), "text").limit(max_texts))
+    """Trains on columns `text` and `quality` (0 or 1) of at most `max_texts` distinct rows, chosen by
+    a hash of the text. Rows without a label teach nothing."""
+    sample = sample_texts(labelled.where("quality in (0, 1)").select("text", F.expr("quality = 1").alias("good")),
+                          max_texts)
 
     def describe(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
         ids, ends = indicators(data, offsets)

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm import (byte_bpe, embeddings, katz, language, packing, quality, repeats, search,
@@ -259,6 +260,16 @@ def test_quality_of_held_out_texts(spark, none):
     assert quality.predict_quality(docs, untaught, ["doc_id"]).first()["score"] == pytest.approx(0.5)
 
 
+def test_copies_do_not_fill_the_quality_sample(spark):
+    rng = random.Random(3)
+    rows = [(some_text(rng, 40) + (" ### $$$ %%%" if i % 2 == 0 else ""), i % 2) for i in range(200)]
+    table = spark.createDataFrame(rows, "text string, quality int")
+    first = table.orderBy(F.xxhash64("text")).limit(1)
+    model = quality.fit_quality_model(table.union(first.crossJoin(spark.range(150)).drop("id")), max_texts=150)
+    got = quality.predict_quality(table, model, ["quality"]).where("predicted = quality").count()
+    assert got >= 0.95 * len(rows)
+
+
 def test_word_tokenizer_equals_the_library_on_odd_texts():
     path = vocabulary_path(None)
     plain = Tokenizer.from_file(path)
