@@ -3,8 +3,8 @@
 A declared variable (cholesterol, glucose) has a fixed, ordered list of levels, so
 its views are conditional counts of one aggregate. An observed variable (a pressure
 label written by hand, a numeric code) has only the values that occur: they are
-grouped per category, ordered by a key, and numbered by `with_ordinal`, which
-uses a single-task window only below a counted bound and a distributed numbering above.
+grouped per category, ordered by a key, and numbered by `with_ordinal`, whose numbering
+is spread over tasks however many categories there are.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from cohortlens import presets
 from cohortlens.session import materialize
 from cohortlens.functions import category_rank, code_category, position_of, text_category
-from cohortlens.operators.cohorts import (Axis, Measure, band_rates, crosstab_rows, fold_cells,
-                                          rate_cells, rate_rows)
+from cohortlens.operators.cohorts import (CELL_STRIDE, Axis, Measure, band_rates, crosstab_rows,
+                                          fold_cells, rate_cells, rate_rows)
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -161,7 +161,7 @@ def _as_cell_map(band: Axis, group: Axis, values: Column, matches: bool) -> Colu
     As totals the entries are [n, 0]; as matches they are [n, n], so that `rate_rows`
     reads n_total from the totals and n_match from the row's own cells.
     """
-    keys = [(i + 1) * 1000 + j + 1 for i in range(len(band.levels))
+    keys = [(i + 1) * CELL_STRIDE + j + 1 for i in range(len(band.levels))
             for j in range(len(group.levels))]
     entries = [F.array(F.element_at(values, k + 1),
                        F.element_at(values, k + 1) if matches else F.lit(0).cast("bigint"))

@@ -129,8 +129,12 @@ class Measure:
     tags: tuple[tuple[str, object, str | None], ...] = ()
 
 
+# Cells are numbered by band times this plus group, so a grid may have a million groups.
+CELL_STRIDE = 1_000_000
+
+
 def _cell_key(band_order: Column, group_index: Column) -> Column:
-    return band_order * F.lit(1000) + group_index
+    return band_order.cast("long") * F.lit(CELL_STRIDE) + group_index
 
 
 def rate_cells(df: DataFrame, band: Axis, group: Axis, measures: Sequence[Measure],
@@ -222,7 +226,7 @@ def rate_rows(wide: DataFrame, band: Axis, group: Axis, measures: Sequence[Measu
     for m, measure in enumerate(measures):
         for i in range(len(band.levels)):
             for j in range(len(group.levels)):
-                fields = [f"'_m', {m}", f"'_g', {j + 1}", f"'_key', {(i + 1) * 1000 + j + 1}"]
+                fields = [f"'_m', {m}", f"'_g', {j + 1}", f"'_key', {(i + 1) * CELL_STRIDE + j + 1}L"]
                 fields += [f"'{name}', {_typed_literal(v, dtype)}"
                            for name, v, dtype in measure.tags]
                 fields += [f"'{name}', {_typed_literal(values[i], dtype)}"

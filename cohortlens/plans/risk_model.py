@@ -10,6 +10,8 @@ sets by a hash of their id, so the split is stable across runs and partitionings
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from cohortlens import presets
 from cohortlens.functions import null_nan, to_status
 from cohortlens.operators.measures import with_bmi
+from cohortlens.operators.ranks import roc_areas
 from cohortlens.plans.exam_views import prepared_exams
 from cohortlens.session import materialize
 
@@ -129,3 +132,24 @@ def cardio_risk_model_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame
     """Trains on the exam records and reports held-out quality per clinic."""
     frame = materialize(spread(model_frame(prepared_exams(spark, data_dir))), "risk_model_frame")
     return held_out_quality_by(score(train(frame), frame))
+
+
+def cross_fitted(frame: DataFrame, folds: int = 2) -> DataFrame:
+    """The probability of every labelled exam from a model that saw no exam with the same id.
+
+    Ids are dealt to `folds` parts by hash; each part is scored by a model trained on the others.
+    """
+    dealt = frame.where(F.col("label").isNotNull()).withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(folds)))
+    parts = [score(train(dealt.withColumn("held_out", F.col("fold") == k)), dealt.where(F.col("fold") == k))
+             for k in range(folds)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def cardio_risk_model_auc_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area of the cross-fitted risks of each clinic's exams; one row for every clinic with exams."""
+    exams = prepared_exams(spark, data_dir)
+    frame = materialize(spread(model_frame(exams)), "risk_model_frame")
+    areas = roc_areas(cross_fitted(frame), ["clinic_id"], "probability", F.col("cardio") == 1)
+    clinics = frame.select("clinic_id").distinct()
+    return clinics.join(areas, "clinic_id", "left").select("clinic_id", *[
+        F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_positive", "n_negative")], "auc")

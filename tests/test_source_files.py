@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import sql_literal
 from cohortlens.operators.quality import approx_distinct_keys, quality_by
-from cohortlens.plans import category_views
+from cohortlens.plans import category_views, csv_job
 from cohortlens.plans.exam_views import prepared_exams
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.export_lines import classify, headers, parsed_rows, quarantined_lines, split_fields
@@ -18,7 +18,46 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,age,height\n1,20000,170\n2,NA,"16\n5"\n3,1\n5,6,7,8\nid,age,height\n')
     (tmp_path / "b.csv").write_text("﻿height,id\r\n180,4\r\n")
     rows = read_csv(spark, str(tmp_path)).select("id", "age", "height").orderBy("id").collect()
-    assert [tuple(r) for r in rows] == [(1, 20000, 170), (2, None, None), (3, 1, None), (4, None, 180)]
+    assert [tuple(r) for r in rows] == [(1, 20000, 170), (2, None, None), (4, None, 180)]
+
+
+def _write(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+
+
+def test_malformed_records_go_to_the_quarantine(spark, tmp_path):
+    _write(tmp_path / "in", {
+        "north 1+/a%20.csv": "\ufeff\r\nid,smoke,bp_category_encoded,obs\r\n"
+                             "1,x,\"two\r\nlines, \"\"quoted\"\"\",\r\n\r\n2,0\r\n3,1,NA,a,b\r\n3,1,NA,,\r\n"
+                             "\"id\",smoke,bp_category_encoded,obs\r\n4.0, 1,n/a,z",
+        "south.csv": "\ufeffbp_category_encoded,id\nCrisis,5\nCrisis,5\n", "only_header.csv": "id,age\n", "empty.csv": ""})
+    tables = csv_job.run_csv_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    got = tables["exams"].select("file_name", "id", "smoke", "bp_category_encoded").collect()
+    assert sorted(map(tuple, got), key=str) == [
+        ("north 1+/a%20.csv", 1, "x", 'two\r\nlines, "quoted"'), ("north 1+/a%20.csv", 4, " 1", None),
+        ("south.csv", 5, None, "Crisis"), ("south.csv", 5, None, "Crisis")]
+    bad = [tuple(r) for r in tables["quarantine"].select("record_no", "record", "reason").orderBy("record_no").collect()]
+    assert bad == [(5, "2,0", "field_count"), (6, "3,1,NA,a,b", "field_count"), (7, "3,1,NA,,", "field_count"),
+                   (8, '"id",smoke,bp_category_encoded,obs', "header_repeat")]
+
+
+def test_files_may_have_any_number_of_columns(spark, tmp_path):
+    names = [f"c{i}" for i in range(300)]
+    _write(tmp_path, {"wide.csv": ",".join(names) + "\n" + ",".join(map(str, range(300))) + "\n"})
+    row = read_csv(spark, str(tmp_path)).first()
+    assert len(row) == 300 and row["c299"] == "299"
+
+
+def test_column_types_are_inferred_over_all_files(spark, tmp_path):
+    _write(tmp_path, {"a.csv": "whole,mixed,big,text,none,late\n+1,1, 9223372036854775807 ,1,NA,1\n-2,1.0,1,2,,\n",
+                      "b.csv": "late,big,text,text\nx,9223372036854775808,1e5,y\n", "c.csv": "extra,whole\n",
+                      "d.csv": "point\n.5\n7.\n1e-3\n"})
+    got = {r[0]: tuple(r)[1:] for r in csv_job.csv_column_types(spark, str(tmp_path)).collect()}
+    assert got == {"whole": ("bigint", 2, 2), "mixed": ("double", 1, 2), "big": ("double", 2, 3),
+                   "text": ("double", 2, 3), "none": ("double", 1, 0), "late": ("string", 2, 2),
+                   "extra": ("double", 1, 0), "point": ("double", 1, 3)}
 
 
 def test_long_quoted_fields_and_line_ends(spark):
