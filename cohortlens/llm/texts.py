@@ -115,10 +115,10 @@ def slice_keys(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((total[end] - total[start]) * _power_tables(total.size)[1][start])
 
 
-def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_keys(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the words of every text, in order, and the number of words before each text.
 
-    Words are runs of bytes other than space, tab, LF, VT, FF and CR, with A-Z lower-cased.
+    Words are runs of bytes other than space, tab, LF, VT, FF and CR, with A-Z lower-cased unless `lower` is off.
     """
     solid = SOLID[data]
     edge = np.zeros(data.size + 1, bool)
@@ -128,7 +128,7 @@ def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         first[1:] &= ~solid[:-1] | edge[1:-1]
         last[:-1] &= ~solid[1:] | edge[1:-1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return slice_keys(prefix_hash(LOWER[data]), start, end), np.searchsorted(start, offsets)
+    return slice_keys(prefix_hash(LOWER[data] if lower else data), start, end), np.searchsorted(start, offsets)
 
 
 DEALT = "bucket long, entries binary"
