@@ -9,7 +9,6 @@ to the word to the unknown word.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -20,11 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tables import bucketed
 from cohortlens.llm.texts import mix, text_blocks, word_keys
-from cohortlens.session import fresh_output_dir, materialize
+from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
 PAIR_BITS = 56
 DISCOUNTED = 5
 START, END = np.uint64(2**64 - 1), np.uint64(2**64 - 2)
@@ -95,7 +95,7 @@ class Block:
 
 
 def corpus_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of about two million tokens from `doc_id`, `text` and `train`, as a table bucketed by block,
+    """Blocks of about half a million tokens from `doc_id`, `text` and `train`, as a table bucketed by block,
     so that later joins with answers leave it where it is."""
 
     def run(batches):
@@ -124,13 +124,8 @@ def corpus_blocks(docs: DataFrame) -> DataFrame:
         if info:
             yield row()
 
-    spark = docs.sparkSession
-    name = f"corpus_blocks_{uuid.uuid4().hex}"
-    (docs.select("doc_id", "text", F.col("train").cast("long").alias("train"))
-     .mapInArrow(run, "block long, docs binary, vocabulary binary, sequence binary")
-     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
-     .option("path", fresh_output_dir(spark, "blocks")).saveAsTable(name))
-    return spark.table(name)
+    return bucketed(docs.select("doc_id", "text", F.col("train").cast("long").alias("train")).mapInArrow(
+        run, "block long, docs binary, vocabulary binary, sequence binary"), "corpus_blocks", "block")
 
 
 def ask(blocks: DataFrame, question: Callable[[dict], tuple[np.ndarray, list[np.ndarray]]],
