@@ -28,6 +28,8 @@ ANCHOR = np.dtype([("key", "<u8"), ("around", "<u8"), ("doc_id", "<i8"), ("at",
                    ("left", "<i4"), ("right", "<i4")])
 SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 PIECE = np.dtype([("doc_id", "<i8"), ("start", "<i8"), ("size", "<i8")])
+GROUP_BYTES = 1 << 19  # of text around the anchors that are compared in one task
+GROUPS = 1 << 24  # most groups of one bucket
 CROWDED = -1  # stands for the bucket of places whose anchor has too many different surroundings
 
 
@@ -133,13 +135,17 @@ def _meet(rows: pd.DataFrame, most: int) -> pd.DataFrame:
     copies = np.bincount(kind)[kind]
     kinds = np.bincount(np.cumsum(new_key) - 1, weights=new)[np.cumsum(new_key) - 1]
     whole, close = copies > 1, new & (kinds > 1)
+    few = close & (kinds <= most)
+    # The places of one anchor stay together, and anchors fill up groups of bounded size.
+    reach = np.cumsum(np.where(few, found["left"] + found["right"], 0))
+    group = rows["bucket"].iloc[0] * GROUPS + reach[np.flatnonzero(new_key)[np.cumsum(new_key) - 1]] // GROUP_BYTES
     parts = []
-    for chosen, bucket in ((whole, None), (close & (kinds <= most), rows["bucket"].iloc[0]),
-                           (close & (kinds > most), CROWDED)):
+    for chosen, bucket in ((whole, None), (few, group), (close & (kinds > most), CROWDED)):
         part = found[chosen]
+        own = group[chosen] if bucket is group else [bucket] * len(part)
         parts.append(pd.DataFrame({
             "doc_id": part["doc_id"], "start": part["at"] - part["left"], "end": part["at"] + part["right"],
-            "bucket": pd.array([bucket] * len(part), "Int64")}))
+            "bucket": pd.array(own, "Int64")}))
     return pd.concat(parts)
 
 
@@ -299,15 +305,16 @@ def kept_bytes(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> l
 def without_repeats(docs: DataFrame, length: int) -> DataFrame:
     """`docs` with the repeated bytes cut out of `text`; a character that is cut in two is dropped.
     Null texts stay null."""
-    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    others = [c for c in docs.columns if c != "text"]
+    whole = docs.select(F.struct(*others).alias("document"), "doc_id", "text")
     marked = whole.join(repeated_spans(docs, length), "doc_id", "left")
 
     def clean(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
         texts = [x.decode("utf-8", "ignore") for x in kept_bytes(data, offsets, rows)]
         return [pa.array(texts, pa.string(), mask=np.asarray(rows.column("text").is_null()))]
 
-    return map_texts(marked, ["document", "spans"], "kept string", clean).select(
-        F.col("document").withField("text", F.col("kept")).alias("document")).select("document.*")
+    return map_texts(marked, ["document"], "kept string", clean, ["spans"]).select(*[
+        F.col("kept").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:

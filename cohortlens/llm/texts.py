@@ -54,12 +54,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES
 
 
 def map_texts(docs: DataFrame, keep: Sequence[str], outputs: str,
-              fn: Callable[[np.ndarray, np.ndarray, pa.RecordBatch], list]) -> DataFrame:
+              fn: Callable[[np.ndarray, np.ndarray, pa.RecordBatch], list], inputs: Sequence[str] = ()) -> DataFrame:
     """Adds columns computed from whole texts, without a shuffle.
 
     `fn` gets the bytes of a block of texts, their offsets and the rows, and returns one array
-    for each column of the schema text `outputs`. The columns in `keep` are carried along;
-    an output takes the place of a carried column of its name.
+    for each column of the schema text `outputs`. The columns in `keep` are carried along and those in
+    `inputs` only read; an output takes the place of a carried column of its name.
     """
     added = T._parse_datatype_string(outputs).fields
     carried = [c for c in keep if c not in {f.name for f in added}]
@@ -71,7 +71,7 @@ def map_texts(docs: DataFrame, keep: Sequence[str], outputs: str,
             yield pa.RecordBatch.from_arrays(
                 columns + [pa.array(x) for x in fn(data, offsets, rows)], names=schema.names)
 
-    read = list(dict.fromkeys([*carried, "text"]))
+    read = list(dict.fromkeys([*carried, *inputs, "text"]))
     return docs.select(*read).mapInArrow(run, schema)
 
 
