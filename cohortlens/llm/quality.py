@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.texts import map_texts, sample_texts
+from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
 PAIRS = 1 << 16
@@ -139,9 +140,18 @@ def predict_quality(docs: DataFrame, model: QualityModel, keep: list[str],
     return map_texts(docs, keep, "score double, predicted int", predict)
 
 
-def with_quality_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts that have a quality label, with it."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
+def with_quality_labels(docs: DataFrame, labels: DataFrame, max_texts: int = 6000) -> DataFrame:
+    """`text` and `quality` of at most `max_texts` distinct labelled texts, chosen by a hash of the text.
+
+    Ids and hashes meet the labels; only the chosen rows, a bounded number, fetch their texts.
+    """
+    spread = F.xxhash64("text")
+    known = docs.select("doc_id", spread.alias("spread")).join(
+        labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    chosen = (known.groupBy("spread", "quality").agg(F.min("doc_id").alias("doc_id"))
+              .orderBy("spread", "quality").limit(max_texts))
+    texts = docs.select("doc_id", "text", spread.alias("spread")).join(F.broadcast(chosen), ["doc_id", "spread"])
+    return materialize(texts.select("text", "quality").distinct(), "labelled_texts")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
