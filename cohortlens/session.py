@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +65,27 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete the shuffle files of each query inside as soon as the query has ended.
+
+    For queries whose result is written: nothing reads their shuffles again, and a job of many steps would
+    otherwise hold the shuffles of all of them on the executors' disks.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df, name: str):
     """Writes `df` once to a fresh folder under the shared folder and returns a scan of it.
 
@@ -70,5 +93,6 @@ def materialize(df, name: str):
     and the written files survive the loss of the executors that produced them.
     """
     path = fresh_output_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
