@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.llm.components import connected_components
+from cohortlens.llm.tables import bucketed
 from cohortlens.llm.texts import DEALT, dealt, map_texts, mix, text_blocks, word_keys
 from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
@@ -107,7 +108,7 @@ def add_sketches(parts: DataFrame) -> np.ndarray:
 
 
 def shared_keys(docs: DataFrame, frequency: np.ndarray, words: int, percent: int) -> DataFrame:
-    """`key`, `node` and `size` of the first keys that more than one node has, each pair once, with the
+    """`key`, `node` and `size` of the first keys that several nodes of similar size have, each pair once, with the
     node of the key that comes first in one of `LEADER_ORDERS` shuffled orders as its `leader`."""
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -134,6 +135,11 @@ def shared_keys(docs: DataFrame, frequency: np.ndarray, words: int, percent: int
         new = np.ones(len(found), bool)
         new[1:] = (found["key"][1:] != found["key"][:-1]) | (found["node"][1:] != found["node"][:-1])
         found = found[new]
+        # Where no other node with the key has a size close enough, the key can lead to no link.
+        own, size = np.unique(found["key"], return_inverse=True)[1] << 32, found["size"].astype(np.int64)
+        known = np.sort(own + size)
+        least, most = -(-size * percent // 100), size * 100 // percent
+        found = found[np.searchsorted(known, own + most, "right") - np.searchsorted(known, own + least) > 1]
         _, start, count = np.unique(found["key"], return_index=True, return_counts=True)
         leader = np.repeat(found["node"][start], count)
         several = np.repeat(count, count) > 1
@@ -295,9 +301,11 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                 pa.array([cell_counts(s) for s in found], pa.binary()),
                 pa.array([s.tobytes() for s in found], pa.binary())]
 
-    sets = materialize(map_texts(docs.select("doc_id", "text").join(wanted, "doc_id"), ["node"],
-                                 "found long, size long, cells binary, keys binary", pack_sets)
-                       .where("found = node").drop("found"), "sets")
+    packed = map_texts(docs.select("doc_id", "text").join(wanted, "doc_id"), ["node"],
+                       "found long, size long, cells binary, keys binary", pack_sets)
+    # Every later step joins on the node; sets are shuffled to it once.
+    sets = bucketed(packed.where("found = node").drop("found").repartition(
+        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node"), "sets", "node")
     sizes = keys.select("node", "size").distinct()
     pairs = (keys.where("node != leader").select("node", "size", "leader").distinct()
              .join(sizes.select(F.col("node").alias("leader"), F.col("size").alias("other")), "leader")

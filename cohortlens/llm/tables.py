@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from cohortlens.session import fresh_output_dir
+from cohortlens.session import fresh_output_dir, shuffles_removed
 
 
 def bucketed(df: DataFrame, name: str, column: str) -> DataFrame:
@@ -17,8 +17,9 @@ def bucketed(df: DataFrame, name: str, column: str) -> DataFrame:
     """
     spark = df.sparkSession
     table = f"{name}_{uuid.uuid4().hex}"
-    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), column)
-     .option("path", fresh_output_dir(spark, name)).saveAsTable(table))
+    with shuffles_removed(spark):
+        (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), column)
+         .option("path", fresh_output_dir(spark, name)).saveAsTable(table))
     scan = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return scan
