@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.texts import text_blocks
-from cohortlens.llm.word_bpe import load_word_tokenizer, vocabulary_path
+from cohortlens.llm.word_bpe import REMEMBERED, load_word_tokenizer, vocabulary_path
 from cohortlens.sources.tables import read_table
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -57,17 +57,19 @@ class SumOfSquares:
         return window, level
 
 
-def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1,
+         remembered: int = REMEMBERED) -> DataFrame:
     """Cuts and packs all rows of `docs` (`doc_id`, `text`); one row per piece.
 
     A document's tokens are those of its text and then `end_id`; a null or empty text has that one
     alone. `start` is the piece's place in its document, `offset` its place in the sequence.
     Sequence ids are unique and name the task (upper bits) and the window (lower 32 bits).
-    Rows without an id keep a null id.
+    Rows without an id keep a null id. Each task remembers the tokens of at most `remembered` words, about 150 MB for a
+    million; fewer take less memory and more time.
     """
 
     def run(batches):
-        tokenizer = load_word_tokenizer(vocabulary)
+        tokenizer = load_word_tokenizer(vocabulary, remembered)
         packer = SumOfSquares(length)
         base = TaskContext.get().partitionId() << 32
         for rows, _, _ in text_blocks(batches):

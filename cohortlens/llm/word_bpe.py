@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 VOCABULARY = "word_bpe_49k.json"
 _MARK = "\x01"
 _TOGETHER = 2000
+REMEMBERED = 1_000_000
 
 
 class WordTokenizer:
@@ -21,7 +22,7 @@ class WordTokenizer:
     words are encoded many at a time, with a mark between them. The memory is emptied at `remembered` words.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
@@ -67,9 +68,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def load_word_tokenizer(path: str) -> WordTokenizer:
+def load_word_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:
     """The vocabulary at `path`, read once in each Python process."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, remembered)
 
 
 def vocabulary_path(tokenizer_dir: str | None) -> str:
