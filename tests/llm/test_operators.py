@@ -183,6 +183,33 @@ def test_near_duplicate_vectors(spark):
     assert embeddings.near_duplicate_vectors(table.limit(0)).isEmpty()
 
 
+def test_links_of_a_class_larger_than_the_window(spark):
+    rng = np.random.default_rng(5)
+    center = rng.normal(size=32)
+    rows = np.concatenate([center + 0.32 * rng.normal(size=(900, 32)), rng.normal(size=(300, 32))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert 100 < links[:900].mean() < 890
+    low = classes(np.argwhere(unit @ unit.T >= 0.9).tolist(), range(len(unit)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = embeddings.near_duplicate_vectors(table, window=32, block_values=8000).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {
+        i: (links[i], low[i]) for i in range(len(unit))}
+
+
+def test_lone_pairs_are_found_in_a_table_much_larger_than_the_window(spark):
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(16000, 48))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    away = rows[8000:] - (rows[8000:] * rows[:8000]).sum(axis=1, keepdims=True) * rows[:8000]
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    rows[8000:] = 0.91 * rows[:8000] + math.sqrt(1 - 0.91 ** 2) * away
+    frame = list(enumerate(rows.tolist()))
+    table = spark.createDataFrame(frame, "vec_id long, embedding array<double>")
+    found = embeddings.near_duplicate_vectors(table, window=4).where("n_links = 1 and component_id < 8000").count()
+    assert found >= 0.97 * 16000
+
+
 def test_katz_scores(docs, texts, none):
     marked = docs.selectExpr("doc_id", "text", "doc_id % 5 != 0 as train")
     tokens = {i: [*words_of(t), None] for i, t in texts.items()}
