@@ -80,17 +80,21 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int, end_id: int =
     return docs.select("text").mapInArrow(run, "task long, number long, ids binary")
 
 
-def in_training_order(sequences: DataFrame, length: int, key: int, per_shard: int = 256) -> DataFrame:
+def in_training_order(sequences: DataFrame, length: int, key: int, per_shard: int = 256,
+                      shards_at_once: int = 64) -> DataFrame:
     """Shards of `per_shard` sequences in the order that `key` gives; the last may hold fewer.
 
     `sequences` must be a written table, as its rows are counted first and then read. Returns
-    `shard`, `first_slot`, `sequences`, `stride` (bytes of a sequence) and `data`.
+    `shard`, `first_slot`, `sequences`, `stride` (bytes of a sequence) and `data`. Each task writes a range of
+    about `shards_at_once` shards.
     """
     counts = sequences.groupBy("task").count().orderBy("task").collect()
     ends = np.cumsum([row["count"] for row in counts], dtype=np.int64)
     total = int(ends[-1]) if len(ends) else 0
     first = {row["task"]: int(end - row["count"]) for row, end in zip(counts, ends)}
     stride = 2 * length
+    shards = max(1, -(-total // per_shard))
+    ranges = -(-shards // shards_at_once)
 
     def place(batches):
         for batch in batches:
@@ -122,7 +126,7 @@ def in_training_order(sequences: DataFrame, length: int, key: int, per_shard: in
     layout = pa.schema([("shard", pa.int64()), ("first_slot", pa.int64()), ("sequences", pa.int64()),
                         ("stride", pa.int64()), ("data", pa.binary())])
     return (sequences.mapInArrow(place, "shard long, slot long, ids binary")
-            .repartitionByRange("shard").sortWithinPartitions("slot")
+            .repartitionById(ranges, F.expr(f"cast(shard * {ranges} div {shards} as int)")).sortWithinPartitions("slot")
             .mapInArrow(join_up, "shard long, first_slot long, sequences long, stride long, data binary"))
 
 
