@@ -149,8 +149,11 @@ def fit_language_network(labelled: DataFrame, max_texts: int = 3000) -> ByteNetw
     return train_network(windows, rows["lang"].to_pylist())
 
 
-def predict_language(docs: DataFrame, network: ByteNetwork, keep: list[str]) -> DataFrame:
-    """Adds `lang_pred` and `score` (0 to 1) to the columns in `keep`.
+PREDICTION = "lang_pred string, score double"
+
+
+def language_predictor(network: ByteNetwork) -> Callable[[np.ndarray, np.ndarray, pa.RecordBatch], list]:
+    """Predicts `lang_pred` and `score` (0 to 1) of a block of texts.
 
     Every byte of a text is in one window; the windows' log probabilities are averaged. A text
     that is null or has no letter is `und` with score 0, as is every text if the network has
@@ -175,7 +178,12 @@ def predict_language(docs: DataFrame, network: ByteNetwork, keep: list[str]) ->
         best = np.where(letters, mean.argmax(axis=1), len(network.languages))
         return [pa.array(names[best], pa.string()), np.where(letters, mean.max(axis=1), 0.0)]
 
-    return map_texts(docs, keep, "lang_pred string, score double", predict)
+    return predict
+
+
+def predict_language(docs: DataFrame, network: ByteNetwork, keep: list[str]) -> DataFrame:
+    """Adds `lang_pred` and `score`, as `language_predictor` tells them, to the columns in `keep`."""
+    return map_texts(docs, keep, PREDICTION, language_predictor(network))
 
 
 def least_score(labelled: DataFrame, network: ByteNetwork, max_texts: int = 3000) -> float:

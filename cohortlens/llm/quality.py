@@ -7,6 +7,7 @@ hinge loss is fitted on the scaled indicators by dual coordinate descent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,10 +127,13 @@ def fit_quality_model(labelled: DataFrame, max_texts: int = 6000) -> QualityMode
                                np.array(found["good"].to_pylist(), bool))
 
 
-def predict_quality(docs: DataFrame, model: QualityModel, keep: list[str],
-                    threshold: float = 0.3) -> DataFrame:
-    """Adds `score` (0 to 1, higher is better) and `predicted` (1 from `threshold` on) to the columns
-    in `keep`. Null and empty texts have no indicator and get the score of the model's bias."""
+PREDICTION = "score double, predicted int"
+
+
+def quality_predictor(model: QualityModel, threshold: float = 0.3
+                      ) -> Callable[[np.ndarray, np.ndarray, pa.RecordBatch], list]:
+    """Predicts `score` (0 to 1, higher is better) and `predicted` (1 from `threshold` on) of a block of texts.
+    Null and empty texts have no indicator and get the score of the model's bias."""
 
     def predict(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
         ids, ends = indicators(data, offsets)
@@ -137,7 +141,13 @@ def predict_quality(docs: DataFrame, model: QualityModel, keep: list[str],
         score = model.score(total[ends[1:]] - total[ends[:-1]], np.diff(ends))
         return [score, (score >= threshold).astype(np.int32)]
 
-    return map_texts(docs, keep, "score double, predicted int", predict)
+    return predict
+
+
+def predict_quality(docs: DataFrame, model: QualityModel, keep: list[str],
+                    threshold: float = 0.3) -> DataFrame:
+    """Adds `score` and `predicted`, as `quality_predictor` tells them, to the columns in `keep`."""
+    return map_texts(docs, keep, PREDICTION, quality_predictor(model, threshold))
 
 
 def with_quality_labels(docs: DataFrame, labels: DataFrame, max_texts: int = 6000) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,24 @@ def map_texts(docs: DataFrame, keep: Sequence[str], outputs: str,
     return docs.select(*read).mapInArrow(run, schema)
 
 
+def text_values(outputs: str, fn: Callable[[np.ndarray, np.ndarray, pa.RecordBatch], list]
+                ) -> Callable[[str], Column]:
+    """A function of a column of texts that returns a struct of `outputs`, computed by `fn` as in `map_texts`.
+
+    Only the texts go to Python and only the struct comes back, so rows with long texts stay where they are.
+    """
+    fields = T._parse_datatype_string(outputs)
+
+    def values(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            batch = pa.RecordBatch.from_arrays([column], names=["text"])
+            yield pa.concat_arrays([
+                pa.StructArray.from_arrays([pa.array(x) for x in fn(data, offsets, rows)], names=fields.names)
+                for rows, data, offsets in text_blocks([batch])])
+
+    return F.arrow_udf(values, fields)
+
+
 def sample_texts(rows: DataFrame, most: int) -> DataFrame:
     """At most `most` distinct rows, chosen by a hash of their `text`. Copies count once. Only hashes are
     compared over the whole table."""

@@ -250,7 +250,7 @@ def test_search_equals_scoring_every_document(docs, texts, none):
     rarity = {w: math.log1p((len(texts) - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
     queries = docs.where("doc_id % 7 = 0").selectExpr("doc_id as query_id", "text")
     got, usual, blocks = defaultdict(list), defaultdict(list), defaultdict(list)
-    for found, options in ((got, {"words": 1000}), (usual, {}), (blocks, {"words_at_once": 200})):
+    for found, options in ((got, {"words": 1000}), (usual, {}), (blocks, {"words_at_once": 200, "segment_entries": 40, "shards": 2})):
         for r in search.search(queries, docs, k=5, **options).orderBy("query_id", "rank").collect():
             found[r["query_id"]].append(r["score"])
     assert got == usual == blocks
