@@ -6,7 +6,7 @@ hung on a common leader if similar to it, which partitions similar documents int
 in how they pick their leader, so a node in a large crowd of near copies meets several. For each group
 the union of its members' shingles is stored; a node from elsewhere that shares a first shingle with a
 group is held against this union, and only if the overlap could suffice is the group opened and its
-members compared one by one. Every link between different groups is found; links inside a group need
+members compared one by one. Nodes and members that small counts already show to be too unlike stay out of both steps. Every link between different groups is found; links inside a group need
 not be, as its members are connected already.
 """
 
@@ -29,7 +29,10 @@ SKETCH_BITS = 20
 SKETCH_PARTS = 64
 GROUP_MEMBERS = 64
 GROUP_VISITORS = 256
+BUCKET_VISITORS = 4096
 LEADER_ORDERS = 16
+GROUP = ["linked", "members", "component", "part"]
+GROUP_TYPES = "linked boolean, members long, component long, part long"
 _ODD = mix(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -200,6 +203,52 @@ def similar_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
+def in_chunks(visitors: DataFrame, members: DataFrame, sets: DataFrame, fields: list[str]) -> list[DataFrame]:
+    """Both sides as `group`, `chunk`, `node` and `fields` of its set. A group's visitors are dealt out to chunks of
+    bounded size, and its members go to each."""
+    chunks = visitors.groupBy("group").agg(F.ceil(F.count("*") / GROUP_VISITORS).alias("chunks"))
+    dealt_out = visitors.join(chunks, "group").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")))
+    in_each = members.join(chunks, "group").withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    # New aliases keep the two sides apart, which read the same sets.
+    return [side.join(sets.select("node", *fields), "node").select(
+        *[F.col(c).alias(c) for c in ["group", "chunk", "node", *fields]]) for side in (dealt_out, in_each)]
+
+
+def close_rows(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The visitors, and the members (`inside`), whose cell counts allow a link between the two.
+
+    Cell counts take a small part of the room of whole sets, so that only sets with a likely partner travel
+    later. A task takes the chunks of many groups at once, about `BUCKET_VISITORS` visitors.
+    """
+    buckets = probes.count() // BUCKET_VISITORS + 1
+    meeting = F.xxhash64("group", "chunk")
+    visitors, inside = (
+        side.select(F.pmod(meeting, F.lit(buckets)).alias("bucket"), meeting.alias("meeting"), "group.*", "node", "size",
+                    "cells") for side in in_chunks(probes, members, sets, ["size", "cells"]))
+
+    def compare(visitors: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
+        cells, nodes, sizes = (inside[c].to_numpy() for c in ("cells", "node", "size"))
+        met = {}
+        for (place, width), rows in inside.groupby(["meeting", inside["cells"].map(len)]).indices.items():
+            counts = np.frombuffer(b"".join(cells[rows]), np.uint16).reshape(len(rows), -1)
+            met.setdefault(place, []).append((rows, counts.astype(np.int64)))
+        stays, wanted = np.zeros(len(visitors), bool), np.zeros(len(inside), bool)
+        for i, (place, node, size, own) in enumerate(zip(*(visitors[c] for c in ("meeting", "node", "size", "cells")))):
+            own = np.frombuffer(own, np.uint16).astype(np.int64)
+            for rows, counts in met.get(place, ()):
+                width = min(len(own), counts.shape[1])
+                most = np.minimum(own.reshape(width, -1).sum(1), counts.reshape(len(rows), width, -1).sum(2)).sum(1)
+                close = rows[(100 * most >= percent * (size + sizes[rows] - most)) & (nodes[rows] != node)]
+                stays[i] |= len(close) > 0
+                wanted[close] = True
+        return pd.concat([visitors.loc[stays, [*GROUP, "node"]].assign(inside=False),
+                          inside.loc[wanted, [*GROUP, "node"]].assign(inside=True)])
+
+    return visitors.groupBy("bucket").cogroup(inside.groupBy("bucket")).applyInPandas(
+        compare, f"{GROUP_TYPES}, node long, inside boolean")
+
+
 def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join up the components further, found by way of the groups' unions.
 
@@ -221,41 +270,28 @@ def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
                      & (100 * F.col("most") >= percent * F.col("size")))
               .select("node", F.col("host").alias("group")).distinct())
     probes = materialize(probes, "probes")
-    members = materialize(groups.join(probes.select("group").distinct(), "group"), "members")
-
-    where = ["linked", "members", "component", "part"]
-    typed = "linked boolean, members long, component long, part long"
+    members = groups.join(probes.select("group").distinct(), "group")
+    close = materialize(close_rows(probes, members, sets, percent), "close")
+    probes, members = (close.where(F.col("inside") == side).select("node", F.struct(*GROUP).alias("group")).distinct()
+                       for side in (False, True))
 
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
         union = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in rows["keys"]]))
-        return rows[where].head(1).assign(union_keys=[union.tobytes()], union_cells=[cell_counts(union)])
+        return rows[GROUP].head(1).assign(union_keys=[union.tobytes()])
 
-    unions = materialize(
-        members.join(sets, "node").select("group.*", "keys").groupBy(*where).applyInPandas(
-            unite, f"{typed}, union_keys binary, union_cells binary")
-        .select(F.struct(*where).alias("group"), "union_keys", "union_cells"), "unions")
-    opened = probes
-    for field, test in (("cells", most_overlap), ("keys", overlap)):
-        opened = (opened.join(sets.select("node", field, "size"), "node")
-                  .join(unions.select("group", f"union_{field}"), "group")
-                  .where(100 * test(field, f"union_{field}") >= percent * F.col("size"))
-                  .select("node", "group"))
-        opened = materialize(opened, "opened")
-    chunks = opened.groupBy("group").agg(F.ceil(F.count("*") / GROUP_VISITORS).alias("chunks"))
-    visitors = (opened.join(chunks, "group").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")))
-                .join(sets.select("node", "keys"), "node")
-                .select("group.*", "chunk", "node", "keys"))
-    inside = (members.join(chunks, "group")
-              .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-              .join(sets.select("node", "keys"), "node")
-              .select("group.*", "chunk", F.col("node").alias("member"), F.col("keys").alias("member_keys")))
+    unions = (members.join(sets.select("node", "keys"), "node").select("group.*", "keys").groupBy(*GROUP)
+              .applyInPandas(unite, f"{GROUP_TYPES}, union_keys binary")
+              .select(F.struct(*GROUP).alias("group"), "union_keys"))
+    opened = materialize(
+        probes.join(sets.select("node", "keys", "size"), "node").join(unions, "group")
+        .where(100 * overlap("keys", "union_keys") >= percent * F.col("size")).select("node", "group"), "opened")
 
     def visit(visitors: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
         """Links of the visitors to members, without those between what is joined up already."""
         if not len(visitors) or not len(inside):
             return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
-        sets = [np.frombuffer(x, np.uint64) for x in inside["member_keys"]]
-        sizes, nodes = np.array([len(x) for x in sets]), inside["member"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in inside["keys"]]
+        sizes, nodes = np.array([len(x) for x in sets]), inside["node"].to_numpy()
         known, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         order = np.argsort(known, kind="stable")
         known, owner = known[order], owner[order]
@@ -274,7 +310,9 @@ def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
                 joined[np.isin(joined, classes)] = classes[0]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    by = [*where, "chunk"]
+    by = [*GROUP, "chunk"]
+    visitors, inside = (side.select("group.*", "chunk", "node", "keys")
+                        for side in in_chunks(opened, members, sets, ["keys"]))
     return visitors.groupBy(*by).cogroup(inside.groupBy(*by)).applyInPandas(visit, "a long, b long")
 
 
