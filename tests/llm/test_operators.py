@@ -124,6 +124,21 @@ def test_shingle_components(docs, texts, none):
     assert shingle_join.shingle_components(none).isEmpty()
 
 
+def test_shingle_components_over_many_small_groups(spark, monkeypatch):
+    """A chain of texts, each like the next but not like those further on, split over parts, chunks and tasks."""
+    for name in ("GROUP_MEMBERS", "GROUP_VISITORS", "BUCKET_VISITORS"):
+        monkeypatch.setattr(shingle_join, name, 2)
+    words = [f"w{i}" for i in range(150)]
+    chain = {i: " ".join(words[3 * i:3 * i + 60]) for i in range(30)}
+    sets = {i: {tuple(t.split()[k:k + 4]) for k in range(len(t.split()) - 3)} for i, t in chain.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    low = classes(links, sets)
+    assert len(set(low.values())) < len(low)
+    rows = spark.createDataFrame(list(chain.items()), "doc_id long, text string")
+    got = shingle_join.shingle_components(rows, words=4, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == low
+
+
 def test_repeats(docs, texts, none):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(t[k:k + 100] for t in raw.values() for k in range(len(t) - 99))
