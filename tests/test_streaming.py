@@ -77,3 +77,24 @@ def test_export_files_stream(spark, sf001, run):
                                                 max_files_per_trigger=1))
     assert _same(jobs.parsed_batches(spark, os.path.join(run, "out")),
                  export_job.load_exam_export(spark, sf001))
+
+
+def _exams(spark):
+    """Made-up exams: copies, and rows that differ only in which value is missing."""
+    rows = [(1, 20000, 1, 1, 1, None, 5), (1, 20000, 1, 1, 1, 5, None), (1, 20000, 1, 1, 1, None, 5),
+            (2, 20000, 1, 1, 1, 5, 5), (None, 20000, 1, 1, 1, 5, 5), (None, 20000, 1, 1, 1, 5, 5)]
+    return spark.createDataFrame(rows, "id long, age long, gender int, cholesterol int, gluc int, a int, b int")
+
+
+def test_quality_counters_keep_small_state_on_disk(spark, run):
+    landing = os.path.join(run, "landing")
+    for k in range(2):
+        _exams(spark).write.parquet(os.path.join(landing, f"arrival-{k}"))
+        query = jobs.quality_counters_stream(spark, landing, _exams(spark).schema, os.path.join(run, "report"),
+                                             os.path.join(run, "ckpt"), max_bytes_per_trigger=1 << 30)
+        query.awaitTermination()
+        metrics = [s["customMetrics"] for s in query.lastProgress["stateOperators"]]
+        assert all(any(m.startswith("rocksdb") for m in found) for found in metrics)
+    report = jobs.latest_report(spark, os.path.join(run, "report")).where("section = 'duplicates'")
+    assert {r["item"]: r["value"] for r in report.collect()} == {"rows": 12 - 4, "id": 12 - 3}
+    assert spark.conf.get(jobs.STATE_STORE) != jobs.ROCKSDB
