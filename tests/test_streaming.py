@@ -98,3 +98,15 @@ def test_quality_counters_keep_small_state_on_disk(spark, run):
     report = jobs.latest_report(spark, os.path.join(run, "report")).where("section = 'duplicates'")
     assert {r["item"]: r["value"] for r in report.collect()} == {"rows": 12 - 4, "id": 12 - 3}
     assert spark.conf.get(jobs.STATE_STORE) != jobs.ROCKSDB
+
+
+def test_a_trigger_takes_many_small_files(spark, run):
+    landing = os.path.join(run, "landing")
+    lines = [("a.csv", 1, "id,age")] + [("a.csv", i, f"{i},20000") for i in range(2, 40)]
+    source = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    source.repartition(12).write.parquet(os.path.join(landing, "arrival-0"))
+    query = jobs.export_files_stream(spark, landing, source.schema, os.path.join(run, "out"),
+                                     os.path.join(run, "ckpt"), max_bytes_per_trigger=1 << 30)
+    query.awaitTermination()
+    assert os.listdir(os.path.join(run, "out", "lines")) == ["batch_id=0"]
+    assert jobs.parsed_batches(spark, os.path.join(run, "out")).count() == 38
