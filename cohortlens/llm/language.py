@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.texts import map_texts, sample_texts
+from cohortlens.llm.texts import map_texts, text_values
 from cohortlens.sources.tables import read_table
 
 WINDOW = 256
@@ -186,13 +186,22 @@ def predict_language(docs: DataFrame, network: ByteNetwork, keep: list[str]) ->
     return map_texts(docs, keep, PREDICTION, language_predictor(network))
 
 
-def least_score(labelled: DataFrame, network: ByteNetwork, max_texts: int = 3000) -> float:
+def least_score(labelled: DataFrame, network: ByteNetwork) -> float:
     """The score from which on a text counts as written in one of the network's languages: two thirds of
     what 99 of 100 texts reach whose language (`lang`) the network tells rightly. The distance keeps short
-    and unusual texts in. It is taken from at most `max_texts` texts, and is 0 if there are none."""
-    sample = sample_texts(labelled.where("lang is not null and text != ''").select("lang", "text"), max_texts)
-    known = predict_language(sample, network, ["lang"]).where("lang = lang_pred").select("score").toArrow()
-    return float(np.quantile(known["score"].to_numpy(), 0.01)) * 2 / 3 if known.num_rows else 0.0
+    and unusual texts in. All such texts count, copies once; it is 0 if there are none.
+
+    Only hashes and scores are compared over the whole table, and only counts of scores, in steps of 0.0001, are
+    collected.
+    """
+    told = text_values(PREDICTION, language_predictor(network))("text")
+    known = (labelled.where("lang is not null and text != ''").select("lang", F.xxhash64("text").alias("text"), told.alias("told"))
+             .where("lang = told.lang_pred").select("lang", "text", F.floor(F.col("told.score") * 10_000).alias("step")))
+    steps = known.distinct().groupBy("step").count().orderBy("step").toArrow()
+    if not steps.num_rows:
+        return 0.0
+    below = np.cumsum(steps["count"].to_numpy())
+    return float(steps["step"].to_numpy()[np.searchsorted(below, below[-1] / 100, "right")]) / 10_000 * 2 / 3
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
+from cohortlens.llm import language
 
 SOUNDS = {"aa": "tion ing the of sh", "bb": "keit ung sch der zu", "cc": "eaux ère oui le qu"}
 SCHEMA = "doc_id long, text string, lang string"
@@ -22,6 +25,19 @@ def test_language_stage_drops_gibberish_and_keeps_clean_texts(spark):
     assert kept == {i for i, _, _ in clean}
 
 
+def test_least_score_comes_from_all_labelled_texts(spark):
+    rng = random.Random(4)
+    rows = [(i, spoken(rng, k, rng.randint(3, 6)), k) for i, k in enumerate(sorted(SOUNDS) * 1500)]
+    docs = spark.createDataFrame([*rows, *rows[:500], (None, None, "aa"), (None, "", "aa")], SCHEMA).repartition(3)
+    network = language.fit_language_network(docs, max_texts=100)
+    told = language.predict_language(docs, network, ["text", "lang"]).where("lang = lang_pred and text != ''").distinct()
+    scores = np.sort([r["score"] for r in told.collect()])
+    assert len(scores) > 3000
+    least = language.least_score(docs, network)
+    assert abs(least - scores[len(scores) // 100] * 2 / 3) <= 1e-4
+    assert language.least_score(docs.where("lang is null"), network) == 0
+
+
 def test_repeated_and_missing_ids_lose_no_text(spark):
     rng = random.Random(2)
     one, two, three, four, five = (spoken(rng, "aa") for _ in range(5))
