@@ -276,6 +276,24 @@ def test_search_equals_scoring_every_document(docs, texts, none):
     assert search.search(queries, none).isEmpty() and search.search(none.selectExpr("doc_id query_id", "text"), docs).isEmpty()
 
 
+def test_search_leaves_blocks_alone_that_cannot_reach_the_floor():
+    rows = [b"often " + (b"seldom " if 128 <= i < 131 else b"") for i in range(256)]
+    data, offsets = np.frombuffer(b"".join(rows), np.uint8), np.cumsum([0, *map(len, rows)])
+    keys = np.array([search.text_words(np.frombuffer(w, np.uint8), np.array([0, len(w)]))[1][0]
+                     for w in (b"often", b"seldom")]).view(np.int64)
+    order = np.argsort(keys)
+    index = search.Index(keys[order], np.array([True, False])[order], 1.0)
+    index.add(np.arange(256)[::-1], data, offsets)
+    index.close()
+    query = (np.arange(2), np.array([0.5, 3.0])[order])
+    (ids, scores), = index.search([query], 3, np.zeros(1))
+    assert ids.tolist() == [125, 126, 127] and len(set(scores)) == 1
+    part = index.estimates([query], scores[:1] * (1 - search.SLACK))[0]
+    assert part[128:131] == pytest.approx(scores) and not part[:128].any() and not part[192:].any()
+    (again, _), = index.search([query], 3, scores[:1])
+    assert again.tolist() == ids.tolist()
+
+
 def test_language_of_held_out_texts(spark, none):
     rng = random.Random(1)
     sounds = {"aa": "tion ing the of sh", "bb": "keit ung sch der zu", "cc": "eaux ère oui le qu"}
