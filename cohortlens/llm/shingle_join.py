@@ -12,6 +12,8 @@ not be, as its members are connected already.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.tables import bucketed
-from cohortlens.llm.texts import DEALT, dealt, map_texts, mix, text_blocks, word_keys
+from cohortlens.llm.texts import DEALT, dealt, mix, text_blocks, word_keys
 from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
@@ -31,6 +33,7 @@ GROUP_MEMBERS = 64
 GROUP_VISITORS = 256
 BUCKET_VISITORS = 4096
 LEADER_ORDERS = 16
+MAP_BITS = 27  # of the largest map of wanted documents, 16 MB
 GROUP = ["linked", "members", "component", "part"]
 GROUP_TYPES = "linked boolean, members long, component long, part long"
 _ODD = mix(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
@@ -160,6 +163,41 @@ def cell_counts(keys: np.ndarray) -> bytes:
     return np.bincount(cells, minlength=1 << bits).astype(np.uint16).tobytes()
 
 
+def wanted_sets(docs: DataFrame, wanted: DataFrame, words: int, field: str) -> DataFrame:
+    """`node`, `size` and `field` (`keys` or `cells`) of the shingle sets of the nodes in `wanted`, and of a few others.
+
+    `wanted` names a document (`doc_id`) for each node. The tasks that read the texts know the wanted documents by a bit map
+    with about 16 bits for each, so no text is shuffled, and of the sets only the wanted ones.
+    """
+    spark = docs.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bits = min(MAP_BITS, max(15, (16 * wanted.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits)) + 1
+    rows = (wanted.select(place.alias("place")).groupBy(F.expr("bitmap_bucket_number(place)").alias("part"))
+            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("bits")).collect())
+    marks = np.zeros((1 << bits - 15, 4096), np.uint8)
+    for row in rows:
+        marks[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(marks.ravel())
+
+    def chosen(batches):
+        for batch in batches:
+            at = np.asarray(batch.column("place")) - 1
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1))
+
+    def run(batches):
+        for _, data, offsets in text_blocks(chosen(batches)):
+            sets = [s for s in shingle_sets(data, offsets, words) if len(s)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([cell_counts(s) if field == "cells" else s.tobytes() for s in sets], pa.binary())],
+                names=["node", "size", field])
+
+    found = docs.select("text", place.alias("place")).mapInArrow(run, f"node long, size long, {field} binary")
+    # Later steps join on the node; sets are shuffled to it once.
+    return bucketed(found.repartition(partitions, "node").dropDuplicates(["node"]), field, "node")
+
+
 def shared_count(one: np.ndarray, two: np.ndarray) -> int:
     """How many keys two sorted sets, neither of them empty, have in common."""
     one, two = (one, two) if len(one) < len(two) else (two, one)
@@ -190,10 +228,12 @@ def similar(shared: Column, one: Column, two: Column, percent: int) -> Column:
     return 100 * shared >= percent * (one + two - shared)
 
 
-def similar_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_links(pairs: DataFrame, cells: DataFrame, whole_sets: Callable[[DataFrame], DataFrame],
+                  percent: int) -> DataFrame:
     """The pairs (`a`, `b`) of nodes whose sets are similar. The small cell counts rule most others out,
-    so that few whole sets are sent around."""
+    so that few whole sets are fetched."""
     for field, test in (("cells", most_overlap), ("keys", overlap)):
+        sets = cells if field == "cells" else whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")))
         one, two = (sets.select(F.col("node").alias(side), F.col(field).alias(f"{field}_{side}"),
                                 F.col("size").alias(f"size_{side}")) for side in "ab")
         pairs = (pairs.join(one, "a").join(two, "b")
@@ -249,7 +289,8 @@ def close_rows(probes: DataFrame, members: DataFrame, sets: DataFrame, percent:
         compare, f"{GROUP_TYPES}, node long, inside boolean")
 
 
-def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def group_links(keys: DataFrame, groups: DataFrame, cells: DataFrame, whole_sets: Callable[[DataFrame], DataFrame],
+                percent: int) -> DataFrame:
     """Links that join up the components further, found by way of the groups' unions.
 
     `groups` gives the `group` of each node: (`linked`, `members`, `component`, `part`). Nodes of one component
@@ -271,7 +312,8 @@ def group_links(keys: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
               .select("node", F.col("host").alias("group")).distinct())
     probes = materialize(probes, "probes")
     members = groups.join(probes.select("group").distinct(), "group")
-    close = materialize(close_rows(probes, members, sets, percent), "close")
+    close = materialize(close_rows(probes, members, cells, percent), "close")
+    sets = whole_sets(close.select("node"))
     probes, members = (close.where(F.col("inside") == side).select("node", F.struct(*GROUP).alias("group")).distinct()
                        for side in (False, True))
 
@@ -332,25 +374,17 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     wanted = materialize(keys.select("node").distinct().join(
         nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"), "wanted")
 
-    def pack_sets(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
-        found = shingle_sets(data, offsets, words)
-        return [pa.array([set_id(s) for s in found], pa.int64()),
-                pa.array([len(s) for s in found], pa.int64()),
-                pa.array([cell_counts(s) for s in found], pa.binary()),
-                pa.array([s.tobytes() for s in found], pa.binary())]
-
-    packed = map_texts(docs.select("doc_id", "text").join(wanted, "doc_id"), ["node"],
-                       "found long, size long, cells binary, keys binary", pack_sets)
-    # Every later step joins on the node; sets are shuffled to it once.
-    sets = bucketed(packed.where("found = node").drop("found").repartition(
-        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node"), "sets", "node")
+    def whole_sets(some: DataFrame) -> DataFrame:
+        return wanted_sets(docs, wanted.join(some.distinct(), "node", "left_semi"), words, "keys")
+
+    cells = wanted_sets(docs, wanted, words, "cells")
     sizes = keys.select("node", "size").distinct()
     pairs = (keys.where("node != leader").select("node", "size", "leader").distinct()
              .join(sizes.select(F.col("node").alias("leader"), F.col("size").alias("other")), "leader")
              .where((100 * F.col("size") >= percent * F.col("other"))
                     & (100 * F.col("other") >= percent * F.col("size"))))
     links = materialize(similar_links(
-        pairs.select(F.col("node").alias("a"), F.col("leader").alias("b")), sets, percent), "links")
+        pairs.select(F.col("node").alias("a"), F.col("leader").alias("b")), cells, whole_sets, percent), "links")
     components = materialize(connected_components(links), "components")
     placed = (keys.groupBy("node").agg(F.min("leader").alias("near")).join(components, "node", "left")
               .select("node", F.col("component").isNotNull().alias("linked"),
@@ -360,7 +394,7 @@ def shingle_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     groups = materialize(placed.join(sized, ["linked", "component"]).select(
         "node", F.struct("linked", "members", "component", part).alias("group")), "groups")
     components = materialize(connected_components(
-        links.unionByName(group_links(keys.drop("leader"), groups, sets, percent))), "components")
+        links.unionByName(group_links(keys.drop("leader"), groups, cells, whole_sets, percent))), "components")
     named = (nodes.where("n_shingles > 0").join(components, "node", "left")
              .select("doc_id", F.coalesce("component", "node").alias("component")))
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

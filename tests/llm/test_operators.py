@@ -139,6 +139,21 @@ def test_shingle_components_over_many_small_groups(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == low
 
 
+
+def test_shingle_sets_are_fetched_for_wanted_documents_only(spark):
+    """Two copies of one text and 400 other texts: the copies' set comes once, and hardly any other."""
+    texts = [(0, "same words here again"), (1, "same words here again")] + [(i, f"text number {i} alone") for i in range(2, 402)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    data = np.frombuffer(texts[0][1].encode(), np.uint8)
+    keys = shingle_join.shingle_sets(data, np.array([0, len(data)]), 2)[0]
+    node = shingle_join.set_id(keys)
+    wanted = spark.createDataFrame([(node, 0), (node, 1)], "node long, doc_id long")
+    found = shingle_join.wanted_sets(rows, wanted, 2, "keys").collect()
+    got = {r["node"]: r for r in found}
+    assert len(got) == len(found) < 20
+    assert (got[node]["size"], got[node]["keys"]) == (3, keys.tobytes())
+
+
 def test_repeats(docs, texts, none):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(t[k:k + 100] for t in raw.values() for k in range(len(t) - 99))
