@@ -11,7 +11,12 @@ from tokenizers import Tokenizer
 VOCABULARY = "word_bpe_49k.json"
 _MARK = "\x01"
 _TOGETHER = 2000
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+
+
+@lru_cache(maxsize=2)
+def _read_vocabulary(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
 
 class WordTokenizer:
@@ -23,7 +28,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _read_vocabulary(path)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
@@ -67,9 +72,9 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(map(find, words)), np.uint16) for words in split]
 
 
-@lru_cache(maxsize=2)
 def load_word_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:
-    """The vocabulary at `path`, read once in each Python process."""
+    """A tokenizer for one task. The vocabulary at `path` is read once in each Python process, but the remembered words
+    go with the task, so that they take no memory from the steps that follow in the same process."""
     return WordTokenizer(path, remembered)
 
 

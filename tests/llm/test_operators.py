@@ -353,3 +353,12 @@ def test_word_tokenizer_equals_the_library_on_odd_texts():
              "it's\r\n'S 12\x85​", "\x00 \x02"]
     for text, ids in zip(texts, WordTokenizer(path).encode_all(texts), strict=True):
         assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_remembered_words_go_with_their_task():
+    """The next task in the same process finds the vocabulary read, but no words of the task before."""
+    first = load_word_tokenizer(vocabulary_path(None))
+    first.encode_all(["some words to remember"])
+    second = load_word_tokenizer(vocabulary_path(None))
+    assert first.known and not second.known
+    assert second.tokenizer is first.tokenizer
