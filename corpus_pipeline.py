@@ -15,7 +15,7 @@ from cohortlens.llm.word_bpe import vocabulary_path
 from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
-# Python workers outlive a stage, so packing leaves them little to hold on to.
+# Python workers outlive a stage, so packing finds little room beside what earlier stages left.
 REMEMBERED = 200_000
 
 
