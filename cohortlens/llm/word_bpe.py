@@ -3,73 +3,110 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-from tokenizers import Tokenizer
+import regex
+from tokenizers import Tokenizer, pre_tokenizers
 
 VOCABULARY = "word_bpe_49k.json"
-_MARK = "\x01"
-_TOGETHER = 2000
+_TOGETHER = 1000
 REMEMBERED = 500_000
-
-
-@lru_cache(maxsize=2)
-def _read_vocabulary(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+# Printable Latin and Cyrillic characters. Each is normalised by itself, whatever stands beside it.
+_PLAIN = "!-~\u00a1-\u012f\u0131-\u02ff\u0400-\u0481\u048a-\u052f"
+_plain_word = re.compile(f"[{_PLAIN}]+").fullmatch
+# Marks that form one part of their own at the end of a word.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# The vocabulary's own rule for cutting a normalised word into parts.
+_parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+
+
+class _Vocabulary:
+    """The library's tokenizer, and one on the same file that only merges: it takes parts of words with a space between
+    them, spelt as `spelling` has it. `last` tells which ids end a part."""
+
+    def __init__(self, path: str):
+        self.whole, self.merging = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.spelling = {}
+        for char in {char.lower() for char in map(chr, range(0x530)) if _plain_word(char)}:
+            [(self.spelling[ord(char)], _)] = self.whole.pre_tokenizer.pre_tokenize_str(char)
+        self.merging.normalizer = None
+        self.merging.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        ids = self.whole.get_vocab()
+        self.last = np.zeros(max(ids.values()) + 1, bool)
+        self.last[[i for token, i in ids.items() if token.endswith(self.whole.model.end_of_word_suffix)]] = True
+
+    def merged(self, parts: set[str]) -> dict[str, bytes]:
+        """Ids of parts of plain words, in lower case."""
+        parts, found = list(parts), []
+        for at in range(0, len(parts), _TOGETHER):
+            text = " ".join(parts[at:at + _TOGETHER])
+            text = text if text.isascii() else text.translate(self.spelling)
+            [encoded] = self.merging.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint16)
+            data, ends = ids.tobytes(), (2 * np.flatnonzero(self.last[ids]) + 2).tolist()
+            found += [data[start:end] for start, end in zip([0, *ends], ends)]
+        return dict(zip(parts, found, strict=True))
+
+
+_read_vocabulary = lru_cache(maxsize=2)(_Vocabulary)
 
 
 class WordTokenizer:
     """Encodes texts without adding special tokens, remembering each word's ids. The name of a special
     token that stands in a text gets that token's id, as the library has it.
 
-    This vocabulary drops white space and case, so a text's ids are those of its words in turn. New
-    words are encoded many at a time, with a mark between them. The memory is emptied at `remembered` words.
+    This vocabulary drops white space and case, so a text's ids are those of its words in turn. Plain new words are cut
+    into parts here, and the library merges many different parts at a time; its own way from a text to parts takes longer
+    than the merging and is left to words with other characters. The memory is emptied at `remembered` words.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
-        self.tokenizer = _read_vocabulary(path)
+        self.vocabulary = _read_vocabulary(path)
+        self.tokenizer = self.vocabulary.whole
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
-        self.mark = self._ids(_MARK)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.mark) != 1:
-            for word in words:
-                self.known[word] = self._ids(word).tobytes()
-            return
-        for word in [w for w in words if _MARK in w]:
-            self.known[word] = self._ids(word).tobytes()
-        words = [w for w in words if _MARK not in w]
-        for at in range(0, len(words), _TOGETHER):
-            part = words[at:at + _TOGETHER]
-            ids = self._ids(f" {_MARK} ".join(part))
-            ends = [*np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)]
-            start = 0
-            for word, end in zip(part, ends, strict=True):
-                self.known[word] = ids[start:end].tobytes()
-                start = end + 1
-
-    def _lower(self, text: str) -> str:
-        """An ASCII text in lower case, so that fewer words are new; others are left to the library, as are
-        those that would then hold the name of a special token."""
-        lower = text.lower() if text.isascii() else text
-        return text if any(name in lower for name in self.special) else lower
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        stems, mixed, parts = {}, {}, set()
+        for word in words:
+            lower = word.lower()
+            stem = lower.rstrip(_MARKS)
+            if not (word.isascii() and stem.isalpha() or _plain_word(word)):
+                self.known[word] = self._ids(word)
+            elif stem.isalpha():
+                stems[word] = stem
+                if len(stem) < len(lower):
+                    parts.add(lower[len(stem):])
+            else:
+                mixed[word] = _parts(lower)
+        ids = self.vocabulary.merged(parts.union(stems.values(), *mixed.values()))
+        ids[""] = b""
+        for word, stem in stems.items():
+            self.known[word] = ids[stem] + ids[word[len(stem):]]
+        for word, own in mixed.items():
+            self.known[word] = b"".join([ids[part] for part in own])
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as unsigned 16-bit integers."""
-        split = [self._lower(text).replace("\n", " ").split(" ") for text in texts]
-        new = {word for words in split for word in set(words) if word not in self.known}
+        # ASCII texts go in lower case, so that fewer words are new.
+        lower = [text.lower() if text.isascii() else text for text in texts]
+        whole = {i for i, text in enumerate(lower) if any(name in text for name in self.special)}
+        split = [[] if i in whole else text.replace("\n", " ").split(" ") for i, text in enumerate(lower)]
+        new = set(chain.from_iterable(split)).difference(self.known)
         if len(self.known) + len(new) > self.remembered:
             self.known.clear()
-            new = {word for words in split for word in words}
-        self._learn(list(new))
+            new = set(chain.from_iterable(split))
+        self._learn(new)
         find = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(find, words)), np.uint16) for words in split]
+        return [np.frombuffer(self._ids(texts[i]) if i in whole else b"".join(map(find, words)), np.uint16)
+                for i, words in enumerate(split)]
 
 
 def load_word_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:

@@ -362,3 +362,20 @@ def test_remembered_words_go_with_their_task():
     second = load_word_tokenizer(vocabulary_path(None))
     assert first.known and not second.known
     assert second.tokenizer is first.tokenizer
+
+
+def test_new_words_are_merged_once_whatever_their_case_and_marks(monkeypatch):
+    tokenizer, merged = WordTokenizer(vocabulary_path(None)), []
+    merge = tokenizer.vocabulary.merged
+    monkeypatch.setattr(tokenizer.vocabulary, "merged", lambda parts: merged.append(set(parts)) or merge(parts))
+    texts = ["Zorvalt zorvalt, ZORVALT!! it's", "Çédzorv çédzorv. Zorvalt жук7"]
+    for text, ids in zip(texts, tokenizer.encode_all(texts), strict=True):
+        assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert merged == [{"zorvalt", ",", "!!", "it", "'s", "çédzorv", ".", "жук", "7"}]
+
+
+def test_word_tokenizer_equals_the_library_on_every_plain_character():
+    tokenizer = WordTokenizer(vocabulary_path(None))
+    texts = [f"{c} a{c}b {c}{c} '{c} B{c}s 1{c} {c}." for c in map(chr, range(1, 0x530))]
+    for text, ids in zip(texts, tokenizer.encode_all(texts), strict=True):
+        assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
