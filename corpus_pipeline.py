@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage is a function of (spark, docs, data_dir). Its result is written as Parquet and read again
-as the next stage's documents, so the loss of an executor costs no finished stage.
+as the next stage's documents, so the loss of an executor costs no finished stage. Each stage leaves the session
+with small Arrow batches, as its result is computed only when it is written.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm import language, packing, quality, repeats, shingle_join
 from cohortlens.llm.texts import text_values
 from cohortlens.llm.word_bpe import vocabulary_path
-from cohortlens.session import materialize
+from cohortlens.session import limit_arrow_batches, materialize
 from cohortlens.sources.tables import read_table
 
 # Python workers outlive a stage, so packing finds little room beside what earlier stages left.
@@ -31,6 +32,7 @@ def _restored(folded: DataFrame, columns: list[str]) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose language cannot be told: those without a letter, and those that the network
     scores clearly lower than texts of a known language."""
+    limit_arrow_batches(spark)
     network = language.fit_language_network(docs)
     least = language.least_score(docs, network)
     told = text_values(language.PREDICTION, language.language_predictor(network))("text")
@@ -39,6 +41,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality classifier, taught by the table of labels, scores below 0.3."""
+    limit_arrow_batches(spark)
     labels = read_table(spark, data_dir, "labels")
     model = quality.fit_quality_model(quality.with_quality_labels(docs, labels))
     return docs.where(text_values(quality.PREDICTION, quality.quality_predictor(model))("text")["predicted"] == 1)
@@ -67,6 +70,7 @@ def _with_own_ids(docs: DataFrame) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class that shares 80% of its five-word shingles.
     Of rows that repeat an id and text one stays; a row without an id is a document like any other."""
+    limit_arrow_batches(spark)
     own = _with_own_ids(docs)
     kept = shingle_join.shingle_components(own).where("doc_id = component_id").select("doc_id").distinct()
     return _restored(own.join(kept, "doc_id", "left_semi"), docs.columns)
@@ -74,11 +78,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def repeats_removed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts strings of 240 bytes or more that occur more than once out of all texts."""
+    limit_arrow_batches(spark)
     return _restored(repeats.without_repeats(_with_own_ids(docs), length=240), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packs the tokens of the documents that are left into sequences of 2048."""
+    limit_arrow_batches(spark)
     return packing.pack(docs, vocabulary_path(None), remembered=REMEMBERED)
 
 

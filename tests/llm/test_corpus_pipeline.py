@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from cohortlens.llm import language
+from cohortlens.session import ARROW_BATCH
 
 SOUNDS = {"aa": "tion ing the of sh", "bb": "keit ung sch der zu", "cc": "eaux ère oui le qu"}
 SCHEMA = "doc_id long, text string, lang string"
@@ -62,3 +64,23 @@ def test_quality_stage_keeps_rows_that_score_well_with_all_their_columns(spark,
     assert kept.columns == docs.columns
     assert {tuple(r) for r in kept.where("doc_id is not null").collect()} == {r for r in rows if r[0] % 2}
     assert corpus_pipeline.good_quality(spark, docs.limit(0), str(tmp_path)).isEmpty()
+
+
+def test_every_stage_sends_long_texts_to_python_in_small_batches(spark, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "some text", "aa")], SCHEMA)
+    long_texts = spark.range(0, 400, 1, 1).selectExpr("repeat('word ', 20000) as text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    before = spark.conf.get(ARROW_BATCH)
+    try:
+        for name, stage in corpus_pipeline.STAGES:
+            spark.conf.set(ARROW_BATCH, before)
+            stage(spark, docs, str(tmp_path))
+            got = [r["size"] for r in long_texts.mapInArrow(sizes, "size long").collect()]
+            assert sum(got) > 39e6 and max(got) < 5e6, name
+    finally:
+        spark.conf.set(ARROW_BATCH, before)
