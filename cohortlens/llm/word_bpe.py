@@ -40,7 +40,7 @@ class _Vocabulary:
 
     def merged(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of parts of plain words, in lower case."""
-        parts, found = list(parts), []
+        parts, found = sorted(parts, key=str.isascii), []  # few batches then need other spelling
         for at in range(0, len(parts), _TOGETHER):
             text = " ".join(parts[at:at + _TOGETHER])
             text = text if text.isascii() else text.translate(self.spelling)
@@ -74,24 +74,29 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        stems, mixed, parts = {}, {}, set()
+        known, letters, marked, mixed, parts = self.known, [], {}, {}, set()
         for word in words:
+            if word.isascii() and word.isalpha():
+                letters.append(word)
+                continue
             lower = word.lower()
             stem = lower.rstrip(_MARKS)
             if not (word.isascii() and stem.isalpha() or _plain_word(word)):
-                self.known[word] = self._ids(word)
+                known[word] = self._ids(word)
             elif stem.isalpha():
-                stems[word] = stem
-                if len(stem) < len(lower):
-                    parts.add(lower[len(stem):])
+                marked[word] = stem
+                parts.add(lower[len(stem):])
             else:
                 mixed[word] = _parts(lower)
-        ids = self.vocabulary.merged(parts.union(stems.values(), *mixed.values()))
+        lower = [word.lower() for word in letters]
+        parts.discard("")
+        ids = self.vocabulary.merged(parts.union(lower, marked.values(), *mixed.values()))
         ids[""] = b""
-        for word, stem in stems.items():
-            self.known[word] = ids[stem] + ids[word[len(stem):]]
+        known.update(zip(letters, map(ids.__getitem__, lower)))
+        for word, stem in marked.items():
+            known[word] = ids[stem] + ids[word[len(stem):]]
         for word, own in mixed.items():
-            self.known[word] = b"".join([ids[part] for part in own])
+            known[word] = b"".join([ids[part] for part in own])
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as unsigned 16-bit integers."""
