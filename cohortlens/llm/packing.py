@@ -64,7 +64,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1,
     A document's tokens are those of its text and then `end_id`; a null or empty text has that one
     alone. `start` is the piece's place in its document, `offset` its place in the sequence.
     Sequence ids are unique and name the task (upper bits) and the window (lower 32 bits).
-    Rows without an id keep a null id. Each task remembers the tokens of at most `remembered` words, about 130 MB for
+    Rows without an id keep a null id. Each task remembers the tokens of at most `remembered` parts of words, about 160 MB for
     half a million; fewer take less memory and more time.
     """
 

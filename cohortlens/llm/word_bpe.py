@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -16,11 +15,50 @@ _TOGETHER = 1000
 REMEMBERED = 500_000
 # Printable Latin and Cyrillic characters. Each is normalised by itself, whatever stands beside it.
 _PLAIN = "!-~\u00a1-\u012f\u0131-\u02ff\u0400-\u0481\u048a-\u052f"
-_plain_word = re.compile(f"[{_PLAIN}]+").fullmatch
-# Marks that form one part of their own at the end of a word.
-_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-# The vocabulary's own rule for cutting a normalised word into parts.
-_parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+_plain_word = regex.compile(f"[{_PLAIN}]+").fullmatch
+
+# What each UTF-16 unit is to the vocabulary's own rule for cutting a normalised word into parts, and its lower case.
+_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
+_KIND, _LOWER = np.full(1 << 16, _OTHER, np.uint8), np.arange(1 << 16, dtype=np.uint16)
+_KIND[[ord(" "), ord("\n")]] = _SPACE
+for _char in filter(_plain_word, map(chr, range(0x530))):
+    _KIND[ord(_char)] = (_LETTER if regex.match(r"\p{L}", _char) else _DIGIT if regex.match(r"\p{N}", _char) else _MARK)
+    _LOWER[ord(_char)] = ord(_char.lower())
+
+
+def _shortened(lower: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Length of the English short form ('s 't 'm 'd 're 've 'll) at each of the apostrophes `at`, 0 if there is none."""
+    pairs = lower[at + 1].astype(np.uint32) << 16 | lower[at + 2]
+    long = np.isin(pairs, [ord(a) << 16 | ord(b) for a, b in ("re", "ve", "ll")])
+    return np.where(np.isin(lower[at + 1], [ord(x) for x in "stmd"]), 2, 3 * long)
+
+
+def _parts(chars: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The parts that words are cut into, as UTF-16 in lower case, and where each begins. `chars` ends with two line feeds.
+
+    A part is a run of letters, a digit, a run of marks or a short form. A word with other characters stays whole, as it is.
+    """
+    kind, lower = _KIND[chars], _LOWER[chars]
+    solid = kind != _SPACE
+    begins = solid.copy()
+    begins[1:] &= (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
+    at = np.flatnonzero(begins & (lower == ord("'")))
+    size = _shortened(lower, at)
+    at, size = at[size > 0], size[size > 0]
+    begins[at + 1] = False
+    begins[at + size] = solid[at + size]
+    other = kind == _OTHER
+    if other.any():
+        words = np.flatnonzero(solid & ~np.append(False, solid[:-1]))
+        whole = np.logical_or.reduceat(other, words)
+        inside = np.append(np.zeros(words[0], bool), np.repeat(whole, np.diff(words, append=len(chars))))
+        begins[inside] = False
+        begins[words[whole]] = True
+        lower[inside] = chars[inside]
+    offsets = 2 * np.append(np.flatnonzero(begins[solid]), np.count_nonzero(solid))
+    first = np.flatnonzero(begins)
+    return pa.Array.from_buffers(pa.large_binary(), len(first),
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(lower[solid])]), first
 
 
 class _Vocabulary:
@@ -38,7 +76,7 @@ class _Vocabulary:
         self.last = np.zeros(max(ids.values()) + 1, bool)
         self.last[[i for token, i in ids.items() if token.endswith(self.whole.model.end_of_word_suffix)]] = True
 
-    def merged(self, parts: set[str]) -> dict[str, bytes]:
+    def merged(self, parts: list[str]) -> dict[str, bytes]:
         """Ids of parts of plain words, in lower case."""
         parts, found = sorted(parts, key=str.isascii), []  # few batches then need other spelling
         for at in range(0, len(parts), _TOGETHER):
@@ -55,12 +93,12 @@ _read_vocabulary = lru_cache(maxsize=2)(_Vocabulary)
 
 
 class WordTokenizer:
-    """Encodes texts without adding special tokens, remembering each word's ids. The name of a special
+    """Encodes texts without adding special tokens, remembering the ids of each part of a word. The name of a special
     token that stands in a text gets that token's id, as the library has it.
 
-    This vocabulary drops white space and case, so a text's ids are those of its words in turn. Plain new words are cut
-    into parts here, and the library merges many different parts at a time; its own way from a text to parts takes longer
-    than the merging and is left to words with other characters. The memory is emptied at `remembered` words.
+    This vocabulary drops white space and case, so a text's ids are those of its parts in turn. All texts of a call are cut
+    into parts at once, and the library merges each different new part once; its own way from a text to parts takes longer
+    than the merging and is left to words with unusual characters. The memory is emptied at `remembered` parts.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
@@ -68,50 +106,37 @@ class WordTokenizer:
         self.tokenizer = self.vocabulary.whole
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        known, letters, marked, mixed, parts = self.known, [], {}, {}, set()
-        for word in words:
-            if word.isascii() and word.isalpha():
-                letters.append(word)
-                continue
-            lower = word.lower()
-            stem = lower.rstrip(_MARKS)
-            if not (word.isascii() and stem.isalpha() or _plain_word(word)):
-                known[word] = self._ids(word)
-            elif stem.isalpha():
-                marked[word] = stem
-                parts.add(lower[len(stem):])
-            else:
-                mixed[word] = _parts(lower)
-        lower = [word.lower() for word in letters]
-        parts.discard("")
-        ids = self.vocabulary.merged(parts.union(lower, marked.values(), *mixed.values()))
-        ids[""] = b""
-        known.update(zip(letters, map(ids.__getitem__, lower)))
-        for word, stem in marked.items():
-            known[word] = ids[stem] + ids[word[len(stem):]]
-        for word, own in mixed.items():
-            known[word] = b"".join([ids[part] for part in own])
+    def _learn(self, parts: list[bytes]) -> None:
+        words = b" \0".join(parts).decode("utf-16-le").split(" ") if parts else []
+        ids = self.vocabulary.merged([word for word in words if _plain_word(word)])
+        self.known.update((part, ids[word] if word in ids else self._ids(word)) for part, word in zip(parts, words))
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as unsigned 16-bit integers."""
-        # ASCII texts go in lower case, so that fewer words are new.
-        lower = [text.lower() if text.isascii() else text for text in texts]
-        whole = {i for i, text in enumerate(lower) if any(name in text for name in self.special)}
-        split = [[] if i in whole else text.replace("\n", " ").split(" ") for i, text in enumerate(lower)]
-        new = set(chain.from_iterable(split)).difference(self.known)
+        whole = {i: np.frombuffer(self._ids(text), np.uint16) for i, text in enumerate(texts)
+                 if any(name in text for name in self.special)}
+        units = [b"" if i in whole else text.encode("utf-16-le") for i, text in enumerate(texts)]
+        parts, first = _parts(np.frombuffer(b"\n\0".join([*units, b"", b""]), "<u2"))
+        parts = parts.dictionary_encode()
+        different, which = parts.dictionary.to_numpy(False).tolist(), np.asarray(parts.indices)
+        new = [part for part in different if part not in self.known]
         if len(self.known) + len(new) > self.remembered:
             self.known.clear()
-            new = set(chain.from_iterable(split))
+            new = different
         self._learn(new)
-        find = self.known.__getitem__
-        return [np.frombuffer(self._ids(texts[i]) if i in whole else b"".join(map(find, words)), np.uint16)
-                for i, words in enumerate(split)]
+        found = [self.known[part] for part in different]
+        sizes = np.array([len(ids) // 2 for ids in found], np.int64)
+        ends, sizes = np.cumsum(sizes)[which], sizes[which]
+        done = np.cumsum(sizes)
+        ids = np.frombuffer(b"".join(found), np.uint16)[np.repeat(ends - done, sizes) + np.arange(sizes.sum())]
+        texts_end = np.cumsum([len(text) // 2 + 1 for text in units])
+        cuts = np.append(0, done)[np.searchsorted(first, np.append(0, texts_end))].tolist()
+        return [whole.get(i, ids[start:end]) for i, (start, end) in enumerate(zip(cuts, cuts[1:]))]
 
 
 def load_word_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:

@@ -374,6 +374,24 @@ def test_new_words_are_merged_once_whatever_their_case_and_marks(monkeypatch):
     assert merged == [{"zorvalt", ",", "!!", "it", "'s", "çédzorv", ".", "жук", "7"}]
 
 
+def test_parts_of_words_are_remembered_beside_other_marks(monkeypatch):
+    tokenizer, merged = WordTokenizer(vocabulary_path(None)), []
+    tokenizer.encode_all(["Zorvalt, quemly's 7"])
+    merge = tokenizer.vocabulary.merged
+    monkeypatch.setattr(tokenizer.vocabulary, "merged", lambda parts: merged.extend(parts) or merge(parts))
+    text = "ZORVALT's, quemly7zorvalt! 77"
+    assert tokenizer.encode_all([text])[0].tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert merged == ["!"]
+
+
+def test_word_tokenizer_equals_the_library_on_short_forms_and_mixed_words():
+    rng = random.Random(8)
+    tokenizer = WordTokenizer(vocabulary_path(None))
+    texts = ["".join(rng.choice("''''stmdrevlLE b12,é\n\t漢Ж²") for _ in range(rng.randint(0, 40))) for _ in range(2000)]
+    for text, ids in zip(texts, tokenizer.encode_all(texts), strict=True):
+        assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_word_tokenizer_equals_the_library_on_every_plain_character():
     tokenizer = WordTokenizer(vocabulary_path(None))
     texts = [f"{c} a{c}b {c}{c} '{c} B{c}s 1{c} {c}." for c in map(chr, range(1, 0x530))]
