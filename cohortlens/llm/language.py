@@ -192,12 +192,13 @@ def least_score(labelled: DataFrame, network: ByteNetwork) -> float:
     and unusual texts in. All such texts count, copies once; it is 0 if there are none.
 
     Only hashes and scores are compared over the whole table, and only counts of scores, in steps of 0.0001, are
-    collected.
+    collected. Texts told wrongly count under no step: a filter on what the network tells would have it read each
+    text twice, in a Python worker of its own.
     """
     told = text_values(PREDICTION, language_predictor(network))("text")
-    known = (labelled.where("lang is not null and text != ''").select("lang", F.xxhash64("text").alias("text"), told.alias("told"))
-             .where("lang = told.lang_pred").select("lang", "text", F.floor(F.col("told.score") * 10_000).alias("step")))
-    steps = known.distinct().groupBy("step").count().orderBy("step").toArrow()
+    step = F.when(F.col("lang") == told["lang_pred"], F.floor(told["score"] * 10_000))
+    known = labelled.where("lang is not null and text != ''").select("lang", F.xxhash64("text").alias("text"), step.alias("step"))
+    steps = known.distinct().groupBy("step").count().orderBy("step").toArrow().drop_null()
     if not steps.num_rows:
         return 0.0
     below = np.cumsum(steps["count"].to_numpy())

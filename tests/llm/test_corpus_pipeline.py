@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from cohortlens.llm import language
@@ -40,6 +41,21 @@ def test_least_score_comes_from_all_labelled_texts(spark):
     assert language.least_score(docs.where("lang is null"), network) == 0
 
 
+def test_least_score_reads_each_text_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def predictor(network):
+        def predict(data, offsets, rows):
+            read.add(rows.num_rows)
+            return [pa.array(["en"] * rows.num_rows), np.full(rows.num_rows, 0.9)]
+        return predict
+
+    monkeypatch.setattr(language, "language_predictor", predictor)
+    rows = [(f"text {i}", "en" if i % 3 else "de") for i in range(30)]
+    assert language.least_score(spark.createDataFrame(rows, "text string, lang string"), None) == pytest.approx(0.6)
+    assert read.value == len(rows)
+
+
 def test_repeated_and_missing_ids_lose_no_text(spark):
     rng = random.Random(2)
     one, two, three, four, five = (spoken(rng, "aa") for _ in range(5))
